@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions import epoch_seconds
 
-CHUNK = "_chunk"
-POS = "_pos"
-COUNT = "_n"
+CHUNK = "__seq_chunk"
+POS = "__seq_pos"
+COUNT = "__seq_n"
 LONG_MIN = -(2 ** 63)
 
 
@@ -126,17 +126,17 @@ def with_lags(df: DataFrame, seq: Sequencing, lags: dict[str, tuple[str, int]])
                         *sources))
     w_edge = Window.partitionBy(seq.key).orderBy(F.col(CHUNK), *_order_cols(seq))
     fixes = (boundary
-             .withColumns({f"_fix_{name}": F.lag(c, n).over(w_edge)
+             .withColumns({f"__seq_fix_{name}": F.lag(c, n).over(w_edge)
                            for name, (c, n) in lags.items()})
              .filter(F.col(POS) <= depth)
-             .select(seq.key, CHUNK, POS, F.lit(True).alias("_fixed"),
-                     *[f"_fix_{name}" for name in lags]))
+             .select(seq.key, CHUNK, POS, F.lit(True).alias("__seq_fixed"),
+                     *[f"__seq_fix_{name}" for name in lags]))
     d, f = data.alias("d"), fixes.alias("f")
     joined = d.join(f, _key_eq(d, f, seq.key) & (d[CHUNK] == f[CHUNK]) & (d[POS] == f[POS]),
                     "left")
     out = joined.select(
         *[d[c] for c in data.columns if c not in lags and c not in (POS, COUNT, CHUNK)],
-        *[F.when(f["_fixed"], f[f"_fix_{name}"]).otherwise(d[name]).alias(name)
+        *[F.when(f["__seq_fixed"], f[f"__seq_fix_{name}"]).otherwise(d[name]).alias(name)
           for name in lags])
     return out
 
@@ -149,24 +149,24 @@ def with_running_counts(df: DataFrame, seq: Sequencing, counters: dict[str, Colu
     """
     seq = _resolve(df, seq)
     data = _chunked(df, seq).withColumns(
-        {f"_c_{name}": F.when(cond, 1).otherwise(0) for name, cond in counters.items()})
+        {f"__seq_c_{name}": F.when(cond, 1).otherwise(0) for name, cond in counters.items()})
     w = (Window.partitionBy(seq.key, CHUNK).orderBy(*_order_cols(seq))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    data = data.withColumns({name: F.sum(f"_c_{name}").over(w).cast("long")
+    data = data.withColumns({name: F.sum(f"__seq_c_{name}").over(w).cast("long")
                              for name in counters})
     if not seq.hot_keys:
-        return data.drop(CHUNK, *[f"_c_{n}" for n in counters])
+        return data.drop(CHUNK, *[f"__seq_c_{n}" for n in counters])
 
     totals = (data.filter(_is_hot(seq)).groupBy(seq.key, CHUNK)
-              .agg(*[F.sum(f"_c_{n}").alias(f"_t_{n}") for n in counters]))
+              .agg(*[F.sum(f"__seq_c_{n}").alias(f"__seq_t_{n}") for n in counters]))
     w_prev = (Window.partitionBy(seq.key).orderBy(CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(seq.key, CHUNK, *[
-        F.coalesce(F.sum(f"_t_{n}").over(w_prev), F.lit(0)).cast("long").alias(f"_o_{n}")
+        F.coalesce(F.sum(f"__seq_t_{n}").over(w_prev), F.lit(0)).cast("long").alias(f"__seq_o_{n}")
         for n in counters])
     d, o = data.alias("d"), offsets.alias("o")
     joined = d.join(o, _key_eq(d, o, seq.key) & (d[CHUNK] == o[CHUNK]), "left")
     return joined.select(
         *[d[c] for c in data.columns
-          if c not in counters and c != CHUNK and not c.startswith("_c_")],
-        *[(d[n] + F.coalesce(o[f"_o_{n}"], F.lit(0))).alias(n) for n in counters])
+          if c not in counters and c != CHUNK and not c.startswith("__seq_c_")],
+        *[(d[n] + F.coalesce(o[f"__seq_o_{n}"], F.lit(0))).alias(n) for n in counters])
