@@ -31,10 +31,17 @@ def latest_complete_date(src: Inputs) -> dt.date:
     return row.d
 
 
+# Default batch dates already looked up: (application, input folder) -> date.
+_DEFAULT_DAY: dict[tuple[str, str], dt.date] = {}
+
+
 def resolve_day(src: Inputs, day: dt.date | str | None) -> dt.date:
     """The given batch date, or by default the latest complete batch."""
     if day is None:
-        return latest_complete_date(src)
+        key = (src.spark.sparkContext.applicationId, src.folder)
+        if key not in _DEFAULT_DAY:
+            _DEFAULT_DAY[key] = latest_complete_date(src)
+        return _DEFAULT_DAY[key]
     if isinstance(day, str):
         return dt.date.fromisoformat(day)
     return day

@@ -19,8 +19,8 @@ from fraudmart.plans.warehouse import VersionedTable, shared_folder
 from fraudmart.schemas import TERMINAL_HISTORY
 from fraudmart.sources.tables import Inputs
 
-# Built histories of this process: (input folder, last merged date) -> snapshot path.
-_BUILT: dict[tuple[str, str, dt.date | None], str] = {}
+# Built histories of this process: (application, input folder, null-safe) -> {date: path}.
+_BUILT: dict[tuple[str, str, bool], dict[dt.date, str]] = {}
 
 
 def snapshot_key_check(terminal_feed: DataFrame) -> DataFrame:
@@ -84,17 +84,29 @@ def history_for(src: Inputs, up_to: dt.date | None = None, before: dt.date | Non
                 null_safe: bool = False) -> DataFrame:
     """Terminal history of an input folder after the merges up to (or before) a date.
 
-    Histories are written under the session's shared checkpoint folder and
-    reused by later calls of the same process for the same inputs.
+    All snapshots are merged once per process and input folder; every merged
+    date's history stays written under the shared checkpoint folder, so any
+    cut-off date is answered by the snapshot of the last merge on or before it.
     """
     spark = src.spark
     cut = (before - dt.timedelta(days=1)) if before is not None else up_to
-    key = (spark.sparkContext.applicationId, src.folder, cut if not null_safe else ("ns", cut))
-    if key in _BUILT:
-        return spark.read.schema(TERMINAL_HISTORY).parquet(_BUILT[key]) \
-            if _BUILT[key] else scd2.empty_history(spark)
-    store = VersionedTable(spark, shared_folder(spark, "terminal-history"), TERMINAL_HISTORY)
-    history = build_history(spark, src.terminal_feed, store, up_to=cut, null_safe=null_safe)
-    commits = store.commits()
-    _BUILT[key] = commits[-1].path if commits else ""
-    return history
+    key = (spark.sparkContext.applicationId, src.folder, null_safe)
+    if key not in _BUILT:
+        store = VersionedTable(spark, shared_folder(spark, "terminal-history"),
+                               TERMINAL_HISTORY)
+        try:
+            build_history(spark, src.terminal_feed, store, null_safe=null_safe)
+        except scd2.SnapshotKeyError:
+            if cut is None:
+                raise
+            # a later snapshot is invalid; merge only what this cut-off needs
+            store = VersionedTable(spark, shared_folder(spark, "terminal-history"),
+                                   TERMINAL_HISTORY)
+            build_history(spark, src.terminal_feed, store, up_to=cut, null_safe=null_safe)
+            return store.read(store.commits()[-1:] and [store.commits()[-1]["path"]])
+        _BUILT[key] = {dt.date.fromisoformat(c["part"]): c["path"] for c in store.commits()}
+    paths = _BUILT[key]
+    days = [d for d in paths if cut is None or d <= cut]
+    if not days:
+        return scd2.empty_history(spark)
+    return spark.read.schema(TERMINAL_HISTORY).parquet(paths[max(days)])

@@ -12,40 +12,25 @@ Readers follow the latest commit per partition, so:
 * nothing is updated in place, so a table can be read while a new version
   of it is being written.
 
-Commit records are tiny Parquet files (one row each); reading them collects
-one row per write to the driver, which stays small (one per day and table).
+Commit records are tiny JSON files written through the Hadoop file system
+(one per write, renamed into place); reading them lists one folder, which
+stays small (one record per day and table).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import json
 import tempfile
 import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WHOLE = "all"
 
-COMMIT = T.StructType([
-    T.StructField("part", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("write_id", T.StringType()),
-    T.StructField("rows", T.LongType()),
-])
-
-LEDGER = T.StructType([
-    T.StructField("batch_date", T.DateType()),
-    T.StructField("load_ts", T.TimestampNTZType()),
-    T.StructField("report_ts", T.TimestampNTZType()),
-    T.StructField("write_id", T.StringType()),
-    T.StructField("paths", T.MapType(T.StringType(), T.StringType())),
-])
-
 
 def new_write_id() -> str:
     """Sortable by creation time, unique across writers."""
@@ -71,14 +56,6 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{new_write_id()}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 @dataclass(frozen=True)
 class VersionedTable:
     """A table stored as committed, write-once versions per partition."""
@@ -90,33 +67,33 @@ class VersionedTable:
     def _commits_dir(self) -> str:
         return f"{self.root}/_commits"
 
-    def write(self, df: DataFrame, part: str | dt.date = WHOLE) -> str:
-        """Write ``df`` as the new version of ``part`` and commit it; returns its path."""
+    def write(self, df: DataFrame, part: str | dt.date = WHOLE, count_rows: bool = False) -> str:
+        """Write ``df`` as the new version of ``part`` and commit it; returns its path.
+
+        The data is written by Spark; the commit is one small JSON record
+        written afterwards, so a failed write is never visible.
+        """
         write_id = new_write_id()
         part_s = str(part)
         path = f"{self.root}/part={part_s}/v={write_id}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.schema(self.schema).parquet(path).count()
-        self.spark.createDataFrame([(part_s, path, write_id, rows)], COMMIT) \
-            .coalesce(1).write.mode("errorifexists").parquet(f"{self._commits_dir()}/{write_id}")
+        rows = self.spark.read.schema(self.schema).parquet(path).count() if count_rows else -1
+        record = {"part": part_s, "path": path, "write_id": write_id, "rows": rows}
+        write_record(self.spark, f"{self._commits_dir()}/{write_id}.json", record)
         return path
 
-    def commits(self) -> list:
-        """Latest commit per partition, as driver-side rows (one per partition)."""
-        if not _exists(self.spark, self._commits_dir()):
-            return []
-        rows = (self.spark.read.schema(COMMIT).option("recursiveFileLookup", "true")
-                .parquet(self._commits_dir()).collect())
-        latest: dict[str, object] = {}
-        for r in rows:
-            if r.part not in latest or r.write_id > latest[r.part].write_id:
-                latest[r.part] = r
-        return sorted(latest.values(), key=lambda r: r.part)
+    def commits(self) -> list[dict]:
+        """Latest commit per partition, ordered by partition (one record per partition)."""
+        latest: dict[str, dict] = {}
+        for r in read_records(self.spark, self._commits_dir()):
+            if r["part"] not in latest or r["write_id"] > latest[r["part"]]["write_id"]:
+                latest[r["part"]] = r
+        return [latest[k] for k in sorted(latest)]
 
     def read(self, paths: list[str] | None = None) -> DataFrame:
         """The live version of every partition (or exactly the given version paths)."""
         if paths is None:
-            paths = [r.path for r in self.commits()]
+            paths = [r["path"] for r in self.commits()]
         return read_paths(self.spark, paths, self.schema)
 
 
@@ -126,18 +103,59 @@ def read_paths(spark: SparkSession, paths: list[str], schema: T.StructType) -> D
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Write one small JSON record atomically: to a hidden name, then rename."""
+    text = json.dumps(record, default=str)
+    fs, target = _fs(spark, path)
+    _, tmp = _fs(spark, f"{path.rsplit('/', 1)[0]}/.{path.rsplit('/', 1)[1]}.tmp")
+    out = fs.create(tmp, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(tmp, target):
+        raise OSError(f"could not commit {path}")
+
+
+def read_records(spark: SparkSession, folder: str) -> list[dict]:
+    """All committed JSON records of a folder (hidden and temporary files skipped)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith(".") or not name.endswith(".json"):
+            continue
+        stream = fs.open(status.getPath())
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        reader.close()
+        out.append(json.loads("\n".join(lines)))
+    return out
+
+
+@dataclass(frozen=True)
+class LedgerEntry:
+    batch_date: dt.date
+    load_ts: dt.datetime
+    report_ts: dt.datetime
+    write_id: str
+    paths: dict
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """One committed row per processed batch date; written last by a daily batch."""
+    """One committed record per processed batch date; written last by a daily batch."""
 
     spark: SparkSession
     root: str
@@ -145,19 +163,20 @@ class Ledger:
     def record(self, batch_date: dt.date, load_ts: dt.datetime, report_ts: dt.datetime,
                paths: dict[str, str]) -> None:
         write_id = new_write_id()
-        self.spark.createDataFrame([(batch_date, load_ts, report_ts, write_id, paths)], LEDGER) \
-            .coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{write_id}")
+        write_record(self.spark, f"{self.root}/{write_id}.json",
+                     {"batch_date": batch_date.isoformat(), "load_ts": load_ts.isoformat(),
+                      "report_ts": report_ts.isoformat(), "write_id": write_id,
+                      "paths": paths})
 
-    def entries(self) -> list:
+    def entries(self) -> list[LedgerEntry]:
         """Latest entry per batch date, in calendar order."""
-        if not _exists(self.spark, self.root):
-            return []
-        rows = (self.spark.read.schema(LEDGER).option("recursiveFileLookup", "true")
-                .parquet(self.root).collect())
-        latest: dict[dt.date, object] = {}
-        for r in rows:
-            if r.batch_date not in latest or r.write_id > latest[r.batch_date].write_id:
-                latest[r.batch_date] = r
+        latest: dict[dt.date, LedgerEntry] = {}
+        for r in read_records(self.spark, self.root):
+            e = LedgerEntry(dt.date.fromisoformat(r["batch_date"]),
+                            dt.datetime.fromisoformat(r["load_ts"]),
+                            dt.datetime.fromisoformat(r["report_ts"]), r["write_id"], r["paths"])
+            if e.batch_date not in latest or e.write_id > latest[e.batch_date].write_id:
+                latest[e.batch_date] = e
         return [latest[d] for d in sorted(latest)]
 
     def processed(self) -> DataFrame:
