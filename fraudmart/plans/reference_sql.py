@@ -19,8 +19,12 @@ def names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PREFIX)
 
 
+def with_inputs(body: str) -> str:
+    """A query body (starting with ``, name AS (...)`` or ``SELECT``) after the shared prefix."""
+    prefix = (SQL_DIR / f"{PREFIX}.sql").read_text(encoding="utf-8")
+    return prefix.rstrip() + "\n" + body.lstrip("\n")
+
+
 def reference_sql(name: str) -> str:
     """The complete reference query of a job."""
-    prefix = (SQL_DIR / f"{PREFIX}.sql").read_text(encoding="utf-8")
-    body = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
-    return prefix.rstrip() + "\n" + body
+    return with_inputs((SQL_DIR / f"{name}.sql").read_text(encoding="utf-8"))
