@@ -80,6 +80,12 @@ def build_history(spark: SparkSession, terminal_feed: DataFrame, store: Versione
     return history
 
 
+def remember(src: Inputs, store: VersionedTable, null_safe: bool = False) -> None:
+    """Offer a complete build of an input folder's history to later calls of this process."""
+    key = (src.spark.sparkContext.applicationId, src.folder, null_safe)
+    _BUILT[key] = {dt.date.fromisoformat(c["part"]): c["path"] for c in store.commits()}
+
+
 def history_for(src: Inputs, up_to: dt.date | None = None, before: dt.date | None = None,
                 null_safe: bool = False) -> DataFrame:
     """Terminal history of an input folder after the merges up to (or before) a date.
@@ -104,7 +110,7 @@ def history_for(src: Inputs, up_to: dt.date | None = None, before: dt.date | Non
                                    TERMINAL_HISTORY)
             build_history(spark, src.terminal_feed, store, up_to=cut, null_safe=null_safe)
             return store.read(store.commits()[-1:] and [store.commits()[-1]["path"]])
-        _BUILT[key] = {dt.date.fromisoformat(c["part"]): c["path"] for c in store.commits()}
+        remember(src, store, null_safe)
     paths = _BUILT[key]
     days = [d for d in paths if cut is None or d <= cut]
     if not days:

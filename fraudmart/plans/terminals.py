@@ -39,8 +39,11 @@ def terminal_history_build(spark: SparkSession, folder: str, up_to=None,
     src = inputs(spark, folder)
     root = store_root or shared_folder(spark, "terminal-history")
     store = VersionedTable(spark, root, TERMINAL_HISTORY)
-    return hist.build_history(spark, src.terminal_feed, store,
-                              up_to=None if up_to is None else resolve_day(src, up_to))
+    history = hist.build_history(spark, src.terminal_feed, store,
+                                 up_to=None if up_to is None else resolve_day(src, up_to))
+    if up_to is None:
+        hist.remember(src, store)
+    return history
 
 
 def terminal_snapshot_merge(spark: SparkSession, folder: str, day=None) -> DataFrame:
