@@ -82,12 +82,16 @@ def _is_hot(seq: Sequencing) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _resolve(df: DataFrame, seq: Sequencing) -> Sequencing:
+def resolve_hot_keys(df: DataFrame, seq: Sequencing) -> Sequencing:
+    """``seq`` with its hot keys found in ``df`` (once; reuse it for several steps)."""
     if seq.hot_keys is None:
         return seq.with_hot_keys(find_hot_keys(df, seq))
     return seq
 
 
+_resolve = resolve_hot_keys
+
+
 def _chunked(df: DataFrame, seq: Sequencing) -> DataFrame:
     secs = epoch_seconds(seq.time_col)
     chunk = F.when(_is_hot(seq), F.coalesce(F.floor(secs / F.lit(seq.chunk_seconds)),

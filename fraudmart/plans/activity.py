@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions import batch_date_of, seconds_between
 from fraudmart.operators import conform
-from fraudmart.operators.sequences import Sequencing, with_lags, with_running_counts
+from fraudmart.operators.sequences import (Sequencing, resolve_hot_keys, with_lags,
+                                           with_running_counts)
 from fraudmart.plans.common import inputs, resolve_day
 from fraudmart.plans.warehouse import shared_folder
 from fraudmart.schemas import RESULT_REJECT, RESULT_SUCCESS
@@ -114,6 +115,7 @@ def card_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800,
         F.count(F.lit(1)).alias("_n"),
         F.count(F.when(F.col("oper_result") == RESULT_REJECT, 1)).alias("_rej"))
     seq = seq or Sequencing(key="card_num", order=("trans_date",), time_col="trans_date")
+    seq = resolve_hot_keys(tx, seq)
     lagged = with_lags(per_second, seq, {"_prev": ("trans_date", 1)})
     starts = lagged.withColumn(
         "_start", F.col("_prev").isNull()

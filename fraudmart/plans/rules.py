@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudmart.functions import batch_date_of, full_name
-from fraudmart.operators import conform, rules, scd2
-from fraudmart.operators.sequences import Sequencing, with_lags, with_running_counts
+from fraudmart.functions import batch_date_of
+from fraudmart.operators import conform, rules
+from fraudmart.operators.sequences import Sequencing, resolve_hot_keys, with_running_counts
 from fraudmart.plans.common import (day_blacklist, day_transactions, dims, inputs,
                                     resolve_day, resolve_report_ts)
 from fraudmart.plans.history import history_for
@@ -189,7 +189,7 @@ def reject_streaks(spark: SparkSession, folder: str, day=None,
     """Runs of three or more consecutive rejections per card and whether a success ended them."""
     src, d = _setup(spark, folder, day)
     tx = day_transactions(src, d).select("trans_id", "trans_date", "card_num", "oper_result")
-    seq = seq or rules.guess_sequencing()
+    seq = resolve_hot_keys(tx, seq or rules.guess_sequencing())
     is_reject = F.coalesce(F.col("oper_result") == RESULT_REJECT, F.lit(False))
     pos = with_running_counts(tx, seq, {"_pos": F.lit(True), "_rej": is_reject})
     runs = (pos.filter(is_reject)
@@ -308,12 +308,19 @@ def fraud_city_as_of_terminal(spark: SparkSession, folder: str, day=None, report
 def report_rows(src, d: dt.date, report_ts: dt.datetime, history: DataFrame,
                 clients: DataFrame, accounts: DataFrame, cards: DataFrame,
                 tx: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Union of the four rules for one batch, no dedup within or across rules."""
+    """Union of the four rules for one batch, no dedup within or across rules.
+
+    The busy cards of the day are looked up once and shared by the two
+    sequence rules.
+    """
+    hot = resolve_hot_keys(tx, rules.guess_sequencing()).hot_keys
     parts = [
         rules.passport_fraud(tx, clients, accounts, cards, blacklist, d, report_ts),
         rules.account_fraud(tx, clients, accounts, cards, d, report_ts),
-        rules.city_fraud(tx, history, clients, accounts, cards, report_ts),
-        rules.guessing_fraud(tx, clients, accounts, cards, report_ts),
+        rules.city_fraud(tx, history, clients, accounts, cards, report_ts,
+                         seq=rules.city_sequencing().with_hot_keys(hot)),
+        rules.guessing_fraud(tx, clients, accounts, cards, report_ts,
+                             seq=rules.guess_sequencing().with_hot_keys(hot)),
     ]
     out = parts[0]
     for p in parts[1:]:
