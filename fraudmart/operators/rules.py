@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions import expired, full_name, ntz, seconds_between
@@ -91,18 +91,18 @@ def with_owner(tx: DataFrame, cards: DataFrame, accounts: DataFrame,
 def earliest_rows_per_key(hits: DataFrame, key: str, ts: str, carry: list[str]) -> DataFrame:
     """Rows at the earliest non-NULL ``ts`` of each non-NULL ``key``, ties and repeats kept.
 
-    Skew-safe: rows are first counted per ``(key, ts, carry)`` (partial
-    aggregation), the minimum per key comes from those counts, and the kept
-    counts are expanded back into rows.  No step sends all rows of one key
-    to one task.
+    Rows are first counted per ``(key, ts, carry)`` (a partial aggregation),
+    then the minimum per key is taken over those counts and the kept counts
+    are expanded back into rows.  For one batch day the counts hold at most
+    one row per second of the day per carried value, so the per-key window
+    sees a bounded number of rows however busy the key is.
     """
     valid = hits.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
     counted = valid.groupBy(key, ts, *carry).agg(F.count(F.lit(1)).alias("_rows"))
-    firsts = counted.groupBy(F.col(key).alias("_key")).agg(F.min(ts).alias("_first"))
-    kept = counted.join(firsts, (F.col(key) == F.col("_key")) & (F.col(ts) == F.col("_first")),
-                        "left_semi")
+    first = F.min(ts).over(Window.partitionBy(key))
+    kept = counted.withColumn("_first", first).filter(F.col(ts) == F.col("_first"))
     return (kept.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_rows").cast("int"))))
-            .drop("_rows", "_copy"))
+            .drop("_rows", "_copy", "_first"))
 
 
 def to_report(df: DataFrame, event_type: str, report_ts: dt.datetime, *,
