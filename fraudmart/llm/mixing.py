@@ -74,7 +74,9 @@ def mix_slots(sources: DataFrame, block_words: int = 64, shard_blocks: int = 819
     numbered = used.select(
         "source_no", "blocks", "slots", F.sum("slots").over(Window.partitionBy()).alias("all"),
         (F.sum("slots").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)) - F.col("slots")).alias("first"))
-    runs = numbered.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / RUN)))).repartition("source_no", "run")
+    runs = numbered.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / RUN))))
+    # An explicit number: the few rows that leave here become thousands each.
+    runs = runs.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "run")
     slots = runs.withColumn("slot", F.explode(F.sequence(F.col("run") * RUN, F.least((F.col("run") + 1) * RUN, F.col("slots")) - 1)))
     key = F.lit(seed)
     place = permuted(F.col("first") + F.col("slot"), F.col("all"), key)
@@ -112,7 +114,7 @@ def words_taken(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words)
     pieces = placed.withColumn("block", F.explode(F.when(F.col("size") > 0, F.sequence(first, last)).otherwise(F.array(F.lit(-1).cast("long")))))
     words = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
-    times = mix_slots(sources, block_words, seed=seed).groupBy("source_no", "block").agg(F.count("*").alias("times"))
+    times = mix_slots(sources, block_words, seed=seed).groupBy("source_no", "block").agg(F.count("*").alias("times")).hint("merge")
     taken = (pieces.select("row", "doc_id", "size", "source_no", "block", words.alias("words")).join(times, ["source_no", "block"], "left")
              .groupBy("row", "doc_id", "size", "source_no").agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken")))
     return taken.join(sources.select("source_no", "source_size", "target"), "source_no").select(
