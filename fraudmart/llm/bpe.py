@@ -9,6 +9,7 @@ found anew.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -70,17 +71,21 @@ class Vocabulary:
     def fit(self, left: int, right: int) -> bool:
         found = self.known.get(left << 32 | right)
         if found is None:
-            if len(self.known) > 1_000_000:
+            if len(self.known) > 500_000:
                 self.known.clear()
             found = self.known[left << 32 | right] = self._fit(left, right)
         return found
 
 
-@lru_cache(2)
-def read_ranks(content: bytes) -> Vocabulary:
-    """The vocabulary of a rank file: a token in base64 and its rank on each line."""
+def read_ranks(content: bytes) -> list[bytes]:
+    """The tokens of a rank file, by rank: on each line a token in base64 and its rank."""
     ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, content.splitlines())}
-    return Vocabulary([ranks[i] for i in range(len(ranks))])
+    return [ranks[i] for i in range(len(ranks))]
+
+
+def decode(ids: bytes, tokens: list[bytes]) -> bytes:
+    """What the ids, as little-endian 32-bit numbers, stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 class PrefixTokens:
@@ -92,11 +97,17 @@ class PrefixTokens:
 
     def _extend(self, end: int) -> None:
         """Find the last token of each prefix of up to ``end`` bytes."""
-        piece, last, rank, fit, longest = self.piece, self.last, self.vocabulary.rank.get, self.vocabulary.fit, self.vocabulary.longest
+        piece, last, rank, longest = self.piece, self.last, self.vocabulary.rank.get, self.vocabulary.longest
+        fit, known = self.vocabulary.fit, self.vocabulary.known.get
         for at in range(len(last), end + 1):
             for start in range(at - 1, max(-1, at - longest - 1), -1):
                 token = rank(piece[start:at])
-                if token is not None and (start == 0 or fit(last[start], token)):
+                if token is None:
+                    continue
+                apart = start == 0 or known(last[start] << 32 | token)
+                if apart is None:
+                    apart = fit(last[start], token)
+                if apart:
                     last.append(token)
                     break
 
@@ -133,7 +144,7 @@ class PrefixTokens:
 class Units(dict):
     """What is known of each stretch of text from one safe space to the next, worked out once."""
 
-    def __init__(self, find: Callable[[str], object], most: int = 300_000):
+    def __init__(self, find: Callable[[str], object], most: int = 600_000):
         super().__init__()
         self.find, self.most = find, most
 
@@ -175,13 +186,13 @@ class Encoder:
         return self._encode(first) + b"".join(map(self.units.__getitem__, rest))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return decode(ids, self.vocabulary.tokens)
 
 
 @lru_cache(1)
 def encoder(content: bytes) -> Encoder:
     """One for each Python worker, kept from task to task."""
-    return Encoder(read_ranks(content))
+    return Encoder(Vocabulary(read_ranks(content)))
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
@@ -211,23 +222,35 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded``, the bytes that the tokens stand for; NULL ids give none."""
     spark = encoded.sparkSession
-    content = spark.sparkContext.broadcast(read_file(spark, ranks))
+    tokens = spark.sparkContext.broadcast(read_ranks(read_file(spark, ranks)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(content.value)
         for batch in batches:
             ids = batch.column("ids")
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array([own.decode(x or b"") for x in ids.to_pylist()], pa.binary())],
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array([decode(x or b"", tokens.value) for x in ids.to_pylist()], pa.binary())],
                                              ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")
 
 
 def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
-    """Encode and decode each text: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``."""
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Encode and decode each text in one pass: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``."""
+    spark = docs.sparkSession
+    content = spark.sparkContext.broadcast(read_file(spark, ranks))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(content.value)
+        for batch in batches:
+            rows = []
+            for text in read_texts(batch):
+                ids = own.encode(text.decode())
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
+            n, ids, decoded = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
+                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
