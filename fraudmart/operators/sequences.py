@@ -43,8 +43,8 @@ class Sequencing:
     ``key``: grouping column.  ``order``: sort columns, ascending, NULLs first;
     the first must be the time column ``time_col`` so that time chunks follow
     the order.  ``hot_rows``: rows from which a key is split.  ``chunk_seconds``:
-    width of the time chunks of a split key.  ``max_hot_keys``: at most this
-    many keys are split (the largest ones); the rest keep one task per key.
+    width of the time chunks of a split key.  All such keys
+    are split; there are at most the table's rows divided by ``hot_rows``.
     """
 
     key: str
@@ -52,20 +52,18 @@ class Sequencing:
     time_col: str
     hot_rows: int = 1_000_000
     chunk_seconds: int = 60
-    max_hot_keys: int = 10_000
     hot_keys: tuple | None = field(default=None)
 
     def with_hot_keys(self, keys) -> "Sequencing":
         return Sequencing(self.key, self.order, self.time_col, self.hot_rows,
-                          self.chunk_seconds, self.max_hot_keys, tuple(keys))
+                          self.chunk_seconds, tuple(keys))
 
 
 def find_hot_keys(df: DataFrame, seq: Sequencing) -> list:
-    """Keys with at least ``seq.hot_rows`` rows, largest first, at most ``max_hot_keys``."""
+    """Keys with at least ``seq.hot_rows`` rows, largest first."""
     rows = (df.groupBy(seq.key).count()
             .filter(F.col("count") >= seq.hot_rows)
             .orderBy(F.col("count").desc())
-            .limit(seq.max_hot_keys)
             .collect())
     return [r[seq.key] for r in rows]
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions import batch_date_of, seconds_between
 from fraudmart.operators import conform
+from fraudmart.operators.components import connected_components
 from fraudmart.operators.sequences import (Sequencing, resolve_hot_keys, with_lags,
                                            with_running_counts)
 from fraudmart.plans.common import inputs, resolve_day
-from fraudmart.plans.warehouse import shared_folder
 from fraudmart.schemas import RESULT_REJECT, RESULT_SUCCESS
 
 AMOUNT_TOTAL = "decimal(20,2)"
@@ -129,43 +129,22 @@ def card_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800,
             .drop("_session"))
 
 
-def shared_identity_groups(spark: SparkSession, folder: str, max_rounds: int = 100
-                           ) -> DataFrame:
+def shared_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Clients linked through equal passports or phones, grouped into connected components.
 
-    Label propagation on the client-attribute graph: every client starts with
-    its own id as label; each round an attribute takes the smallest label of
-    its clients and each client the smallest label of its attributes.  Only
-    attributes shared by two or more clients can link anything, so the graph
-    holds just those.  Each round's labels are checkpointed to the shared
-    checkpoint folder to keep the plan short; rounds stop when nothing changes.
+    Each client is linked to the smallest client with the same passport and to
+    the smallest with the same phone, so a value shared by many costs one link
+    each.  Chains of any length stay whole.
     """
-    shared_folder(spark, "identity")
     clients = inputs(spark, folder).clients
-    links = (clients.select("client_id", F.concat(F.lit("p:"), "passport_num").alias("attr"))
-             .unionByName(clients.select("client_id", F.concat(F.lit("t:"), "phone")
-                                         .alias("attr")))
-             .filter(F.col("attr").isNotNull()).distinct())
-    shared = links.groupBy("attr").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    edges = links.join(shared.select("attr"), "attr").checkpoint()
-    labels = edges.select("client_id").distinct().withColumn("label", F.col("client_id"))
-    for _ in range(max_rounds):
-        attr_label = (edges.join(labels, "client_id").groupBy("attr")
-                      .agg(F.min("label").alias("alabel")))
-        proposed = (edges.join(attr_label, "attr").groupBy("client_id")
-                    .agg(F.min("alabel").alias("plabel")))
-        new = (labels.join(proposed, "client_id", "left")
-               .select("client_id", F.least("label", F.coalesce("plabel", "label"))
-                       .alias("label"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "old"), "client_id") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label").filter(F.col("group_size") >= 2)
-            .select("client_id", F.col("label").alias("group_id"), "group_size"))
+    links = None
+    for column in ("passport_num", "phone"):
+        first = clients.where(F.col(column).isNotNull()).groupBy(column).agg(F.min("client_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+        found = clients.select(F.col("client_id").alias("a"), column).join(first, column).select("a", "b")
+        links = found if links is None else links.unionByName(found)
+    members = connected_components(links)
+    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    return members.join(groups, "component").select(F.col("node").alias("client_id"), "group_id", "group_size")
 
 
 def card_spend_anomaly_model(spark: SparkSession, folder: str, day=None,

@@ -19,8 +19,17 @@ from fraudmart.plans.warehouse import VersionedTable, shared_folder
 from fraudmart.schemas import TERMINAL_HISTORY
 from fraudmart.sources.tables import Inputs
 
-# Built histories of this process: (application, input folder, null-safe) -> {date: path}.
-_BUILT: dict[tuple[str, str, bool], dict[dt.date, str]] = {}
+# Built histories of this process, by application, input folder, null-safe and the snapshots merged.
+_BUILT: dict[tuple, dict[dt.date, str]] = {}
+
+
+def _built_key(src: Inputs, null_safe: bool) -> tuple:
+    """Changes when a snapshot arrives, goes or is sent anew, so an outdated history is never reused."""
+    rows = (src.terminal_feed.groupBy("file_name")
+            .agg(F.count("*").alias("n"), F.sum(F.xxhash64(*src.terminal_feed.columns).cast("decimal(38,0)")).alias("h"))
+            .collect())
+    return (src.spark.sparkContext.applicationId, src.folder, null_safe,
+            tuple(sorted((r.file_name, r.n, r.h) for r in rows)))
 
 
 def snapshot_key_check(terminal_feed: DataFrame) -> DataFrame:
@@ -82,8 +91,7 @@ def build_history(spark: SparkSession, terminal_feed: DataFrame, store: Versione
 
 def remember(src: Inputs, store: VersionedTable, null_safe: bool = False) -> None:
     """Offer a complete build of an input folder's history to later calls of this process."""
-    key = (src.spark.sparkContext.applicationId, src.folder, null_safe)
-    _BUILT[key] = {dt.date.fromisoformat(c["part"]): c["path"] for c in store.commits()}
+    _BUILT[_built_key(src, null_safe)] = {dt.date.fromisoformat(c["part"]): c["path"] for c in store.commits()}
 
 
 def history_for(src: Inputs, up_to: dt.date | None = None, before: dt.date | None = None,
@@ -96,7 +104,7 @@ def history_for(src: Inputs, up_to: dt.date | None = None, before: dt.date | Non
     """
     spark = src.spark
     cut = (before - dt.timedelta(days=1)) if before is not None else up_to
-    key = (spark.sparkContext.applicationId, src.folder, null_safe)
+    key = _built_key(src, null_safe)
     if key not in _BUILT:
         store = VersionedTable(spark, shared_folder(spark, "terminal-history"),
                                TERMINAL_HISTORY)

@@ -47,13 +47,14 @@ def terminal_history_build(spark: SparkSession, folder: str, up_to=None,
 
 
 def terminal_snapshot_merge(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    """History after merging the day's snapshot at 00:00:00 into the earlier history."""
+    """Merge the day's snapshot at 00:00:00 into the earlier history, written as a new snapshot."""
     src = inputs(spark, folder)
     d = resolve_day(src, day)
     before = hist.history_for(src, before=d)
     snapshot = _snapshot(src, d)
     scd2.require_valid_snapshot(snapshot, what=f"terminal snapshot of {d}")
-    return scd2.merge_snapshot(before, snapshot, day_start(d))
+    store = VersionedTable(spark, shared_folder(spark, "terminal-history"), TERMINAL_HISTORY)
+    return store.read([store.write(scd2.merge_snapshot(before, snapshot, day_start(d)), d)])
 
 
 def terminal_as_of(spark: SparkSession, folder: str, instant: dt.datetime | None = None
