@@ -170,6 +170,7 @@ class Encoder:
 
         self.vocabulary, self.pieces = vocabulary, regex.compile(PATTERN)
         self.units = Units(lambda unit: self._encode(f" {unit}"))
+        self.others = Units(self._piece, 50_000)
 
     def _piece(self, piece: str) -> bytes:
         whole = self.vocabulary.rank.get(piece.encode())
@@ -179,7 +180,7 @@ class Encoder:
         if text[1:].isalpha():
             return b"".join(map(self._piece, [text] if text[0] == " " else self.pieces.findall(text)))
         pieces = self.pieces.findall(text)
-        return b"".join(self.units[x[1:]] if x[0] == " " and x[1:].isalpha() else self._piece(x) for x in pieces)
+        return b"".join(self.units[x[1:]] if x[0] == " " and x[1:].isalpha() else self.others[x] for x in pieces)
 
     def encode(self, text: str) -> bytes:
         first, *rest = split_units(text)
