@@ -89,11 +89,14 @@ def decode(ids: bytes, tokens: list[bytes]) -> bytes:
 
 
 class PrefixTokens:
-    """The encoding of one piece of text and of all its prefixes."""
+    """The encoding of one piece of text and of all its prefixes.
 
-    def __init__(self, vocabulary: Vocabulary, piece: bytes = b""):
-        self.vocabulary, self.piece, self.last = vocabulary, b"", [-1]
-        self.append(piece)
+    ``begun`` is the encoding of a prefix, if there is one; it stays as it is.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, piece: bytes = b"", begun: PrefixTokens | None = None):
+        self.vocabulary, self.piece, self.last = vocabulary, begun.piece if begun else b"", begun.last.copy() if begun else [-1]
+        self.append(piece[len(self.piece):])
 
     def _extend(self, end: int) -> None:
         """Find the last token of each prefix of up to ``end`` bytes."""
@@ -142,13 +145,13 @@ class PrefixTokens:
 
 
 class Units(dict):
-    """What is known of each stretch of text from one safe space to the next, worked out once."""
+    """What is known of each short stretch of text, worked out once."""
 
-    def __init__(self, find: Callable[[str], object], most: int = 600_000):
+    def __init__(self, find: Callable[[str | bytes], object], most: int = 600_000):
         super().__init__()
         self.find, self.most = find, most
 
-    def __missing__(self, unit: str) -> object:
+    def __missing__(self, unit: str | bytes) -> object:
         found = self.find(unit)
         if len(unit) < 64:
             if len(self) >= self.most:
@@ -171,10 +174,12 @@ class Encoder:
         self.vocabulary, self.pieces = vocabulary, regex.compile(PATTERN)
         self.units = Units(lambda unit: self._encode(f" {unit}"))
         self.others = Units(self._piece, 50_000)
+        self.starts = Units(lambda start: PrefixTokens(vocabulary, start), 100_000)
 
     def _piece(self, piece: str) -> bytes:
-        whole = self.vocabulary.rank.get(piece.encode())
-        return np.array(PrefixTokens(self.vocabulary, piece.encode()).tokens() if whole is None else [whole], "<u4").tobytes()
+        raw = piece.encode()
+        whole = self.vocabulary.rank.get(raw)
+        return np.array(PrefixTokens(self.vocabulary, raw, self.starts[raw[:6]]).tokens() if whole is None else [whole], "<u4").tobytes()
 
     def _encode(self, text: str) -> bytes:
         if text[1:].isalpha():
