@@ -5,7 +5,7 @@ each cell holds the number of digests put into it and their XOR.  Subtracting
 two tables leaves the digests that only one text has.  Cells with a single
 digest give it away; taking it out of its other cells frees more of them.  If
 some stay locked, the tables were too small for the difference, and both are
-made anew four times as large.
+made anew, at least four times as large.
 """
 
 from __future__ import annotations
@@ -58,10 +58,9 @@ class Paragraphs:
 
     def table(self, cells: int) -> tuple[np.ndarray, np.ndarray]:
         if cells not in self.tables:
-            self.tables[cells] = counts, sums = np.zeros(cells, np.int64), np.zeros(cells, np.uint64)
-            for at in places(self.digests, cells):
-                np.add.at(counts, at, 1)
-                np.bitwise_xor.at(sums, at, self.digests)
+            at, sums = places(self.digests, cells), np.zeros(cells, np.uint64)
+            np.bitwise_xor.at(sums, at, np.repeat(self.digests, 3))
+            self.tables[cells] = np.bincount(at, minlength=cells), sums
         return self.tables[cells]
 
     @property
@@ -70,10 +69,11 @@ class Paragraphs:
         return base64.b64encode(counts.astype("<u2").tobytes() + sums.astype("<u8").tobytes()).decode()
 
 
-def places(digests: np.ndarray, cells: int) -> list[np.ndarray]:
-    """A digest's cell in each third of the table."""
+def places(digests: np.ndarray, cells: int) -> np.ndarray:
+    """Three cells for each digest in turn, one in each third of the table."""
     third = cells // 3
-    return [(((digests * m) >> np.uint64(24)) % np.uint64(third)).astype(np.int64) + i * third for i, m in enumerate(MIX)]
+    within = (np.multiply.outer(digests, MIX) >> np.uint64(24)) % np.uint64(third)
+    return (within.astype(np.int64) + np.arange(0, cells, third)).ravel()
 
 
 def peel(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
@@ -86,9 +86,9 @@ def peel(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]
             break
         digests, first = np.unique(sums[single], return_index=True)
         side = counts[single][first]
-        for at in places(digests, len(counts)):
-            np.subtract.at(counts, at, side)
-            np.bitwise_xor.at(sums, at, digests)
+        at = places(digests, len(counts))
+        np.subtract.at(counts, at, np.repeat(side, 3))
+        np.bitwise_xor.at(sums, at, np.repeat(digests, 3))
         found.append(digests)
         sides.append(side)
         if sum(map(len, found)) > len(counts):
@@ -103,10 +103,14 @@ def difference(a: Paragraphs, b: Paragraphs) -> tuple[np.ndarray, np.ndarray]:
     cells = CELLS
     while True:
         (n, x), (m, y) = a.table(cells), b.table(cells)
-        found = peel(n - m, x ^ y)
+        counts = n - m
+        found = peel(counts, x ^ y)
         if found is not None:
             return found
-        cells *= 4
+        # Three times the number of digests, on average: each adds 1 or -1 to three cells.
+        squares, cells = int((counts ** 2).sum()), cells * 4
+        while cells * 2 < squares:
+            cells *= 4
 
 
 def likeness(a: Paragraphs, b: Paragraphs) -> float:
