@@ -82,13 +82,17 @@ def busiest_cards(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
 
 
 def approx_distinct_cards_per_terminal(spark: SparkSession, folder: str,
-                                       rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct cards per terminal and batch day."""
+                                       log2_registers: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct cards per terminal and batch day.
+
+    The sketch of a quiet terminal lists its cards' hashes, so small counts are
+    practically exact; busy ones have a standard error below 2 % with 2^12 registers.
+    """
     tx = (inputs(spark, folder).transaction_feed
           .filter(F.col("terminal").isNotNull() & F.col("card_num").isNotNull())
           .select(batch_date_of("file_name").alias("batch_date"), "terminal", "card_num"))
     return (tx.groupBy("batch_date", "terminal")
-            .agg(F.approx_count_distinct("card_num", rsd).cast("double").alias("cards_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_num", log2_registers)).cast("double").alias("cards_est")))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000
