@@ -143,3 +143,21 @@ def test_invalid_snapshots_fail_the_build(spark, data_dir, scratch):
     with pytest.raises(scd2.SnapshotKeyError):
         hist.build_history(spark, feed, store)
     assert store.commits() == []
+
+
+def test_new_deleted_and_changed_keys_of_a_snapshot(spark):
+    history = merge_all(spark, [
+        (T1, [("gone", "ATM", "Omsk", "a"), ("back", "ATM", "Tver", "b"), ("moved", "POS", "Perm", "c"),
+              ("blank", "POS", "Ufa", "d"), ("same", "POS", "Ufa", None)]),
+        (T2, [("gone", "ATM", "Omsk", "a"), ("moved", "POS", "Perm", "c"), ("blank", "POS", "Ufa", "d"), ("same", "POS", "Ufa", None)])])
+    today = snap(spark, [("back", "ATM", "Tver", "b"), ("first", "ATM", "Omsk", "e"), ("moved", "POS", "Orsk", "c2"),
+                         ("blank", "POS", None, "d"), ("same", "POS", "Ufa", None)])
+
+    assert sorted(map(tuple, scd2.new_keys(history, today).collect())) == [
+        ("back", "ATM", "Tver", "b", True), ("first", "ATM", "Omsk", "e", False)]
+    assert list(map(tuple, scd2.deleted_keys(history, today).collect())) == [("gone", "ATM", "Omsk", "a")]
+
+    moved = ("moved", "POS", "Orsk", "c2", "POS", "Perm", "c", False, True, True)
+    assert list(map(tuple, scd2.changed_keys(history, today).collect())) == [moved]
+    assert sorted(map(tuple, scd2.changed_keys(history, today, null_safe=True).collect())) == [
+        ("blank", "POS", None, "d", "POS", "Ufa", "d", False, True, False), moved]
