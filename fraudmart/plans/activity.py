@@ -156,8 +156,8 @@ def card_spend_anomaly_model(spark: SparkSession, folder: str, day=None,
     """Score the day's transactions by how far their amount is from the card's usual spend.
 
     The model of a card is the mean and standard deviation of ``ln(1 + amount)``
-    over its transactions of earlier batches (successful or not), plus its
-    usual share of rejections.  A day's transaction gets
+    over its transactions of earlier batches, successful or not.  A day's
+    transaction gets
     ``score = |ln(1 + amount) - mean| / max(stddev, 0.25)``; cards with fewer than
     ``min_history`` earlier rows fall back to the model of all cards for that
     operation type.  Higher scores are more unusual; rows without an amount
