@@ -19,8 +19,7 @@ def inputs(spark: SparkSession, folder: str) -> Inputs:
 
 def manifest_of(src: Inputs) -> DataFrame:
     """Batch manifest from the distinct file names of the three feeds."""
-    return mf.batch_manifest(mf.file_names(src.transaction_feed, src.blacklist_feed,
-                                           src.terminal_feed))
+    return mf.batch_manifest(src.file_names())
 
 
 def latest_complete_date(src: Inputs) -> dt.date:

@@ -28,7 +28,7 @@ def _built_key(src: Inputs, null_safe: bool) -> tuple:
     rows = (src.terminal_feed.groupBy("file_name")
             .agg(F.count("*").alias("n"), F.sum(F.xxhash64(*src.terminal_feed.columns).cast("decimal(38,0)")).alias("h"))
             .collect())
-    return (src.spark.sparkContext.applicationId, src.folder, null_safe,
+    return (src.spark.sparkContext.applicationId, src.folder, src.terminal_table, null_safe,
             tuple(sorted((r.file_name, r.n, r.h) for r in rows)))
 
 

@@ -305,7 +305,7 @@ def fraud_city_as_of_terminal(spark: SparkSession, folder: str, day=None, report
 
 # --------------------------------------------------------------------------- the day's report
 
-def report_rows(src, d: dt.date, report_ts: dt.datetime, history: DataFrame,
+def report_rows(d: dt.date, report_ts: dt.datetime, history: DataFrame,
                 clients: DataFrame, accounts: DataFrame, cards: DataFrame,
                 tx: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Union of the four rules for one batch, no dedup within or across rules.
@@ -332,5 +332,5 @@ def fraud_report_day(spark: SparkSession, folder: str, day=None, report_ts=None)
     """The four rules' hits for one batch day, as report rows."""
     src, d = _setup(spark, folder, day)
     clients, accounts, cards = dims(src)
-    return report_rows(src, d, resolve_report_ts(d, report_ts), history_for(src, up_to=d),
+    return report_rows(d, resolve_report_ts(d, report_ts), history_for(src, up_to=d),
                        clients, accounts, cards, day_transactions(src, d), day_blacklist(src, d))

@@ -67,7 +67,7 @@ class VersionedTable:
     def _commits_dir(self) -> str:
         return f"{self.root}/_commits"
 
-    def write(self, df: DataFrame, part: str | dt.date = WHOLE, count_rows: bool = False) -> str:
+    def write(self, df: DataFrame, part: str | dt.date = WHOLE) -> str:
         """Write ``df`` as the new version of ``part`` and commit it; returns its path.
 
         The data is written by Spark; the commit is one small JSON record
@@ -77,8 +77,7 @@ class VersionedTable:
         part_s = str(part)
         path = f"{self.root}/part={part_s}/v={write_id}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.schema(self.schema).parquet(path).count() if count_rows else -1
-        record = {"part": part_s, "path": path, "write_id": write_id, "rows": rows}
+        record = {"part": part_s, "path": path, "write_id": write_id}
         write_record(self.spark, f"{self._commits_dir()}/{write_id}.json", record)
         return path
 
@@ -196,6 +195,8 @@ class Warehouse:
         self.cards = VersionedTable(spark, f"{self.root}/cards", S.CARDS)
         self.transactions = VersionedTable(spark, f"{self.root}/transactions", S.TRANSACTIONS)
         self.blacklist = VersionedTable(spark, f"{self.root}/blacklist", S.BLACKLIST)
+        self.terminal_snapshots = VersionedTable(spark, f"{self.root}/terminal_snapshots",
+                                                 S.TERMINAL_SNAPSHOT)
         self.terminal_history = VersionedTable(spark, f"{self.root}/terminal_history",
                                                S.TERMINAL_HISTORY)
         self.fraud_report = VersionedTable(spark, f"{self.root}/fraud_report", S.STORED_REPORT)

@@ -15,15 +15,6 @@ from pyspark.sql import functions as F
 from fraudmart.functions import batch_date_of, feed_kind_of
 
 
-def file_names(*feeds: DataFrame) -> DataFrame:
-    """Distinct ``file_name`` values of the given feed tables or file listings."""
-    out = None
-    for feed in feeds:
-        names = feed.select("file_name")
-        out = names if out is None else out.unionByName(names)
-    return out.distinct()
-
-
 def batch_manifest(names: DataFrame) -> DataFrame:
     """One row per valid batch date: which kinds of feed exist and if it is complete.
 
@@ -60,6 +51,16 @@ def complete_dates(manifest: DataFrame) -> list[dt.date]:
     return [r.batch_date for r in rows]
 
 
+def runnable_dates(manifest: DataFrame) -> list[dt.date]:
+    """Batch dates in calendar order up to the first incomplete one."""
+    days = []
+    for day, *_, complete in dates_in_order(manifest):
+        if not complete:
+            break
+        days.append(day)
+    return days
+
+
 def dates_in_order(manifest: DataFrame) -> list[tuple[dt.date, bool, bool, bool, bool]]:
     """All manifest rows in calendar order, as plain tuples (one per date)."""
     rows = manifest.orderBy("batch_date").collect()

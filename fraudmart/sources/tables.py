@@ -33,6 +33,7 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    terminal_table: str = "terminal_feed"
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -59,17 +60,26 @@ class Inputs:
 
     @property
     def terminal_feed(self) -> DataFrame:
-        return self.table("terminal_feed")
+        return self.table(self.terminal_table)
+
+    def file_names(self) -> DataFrame:
+        """Distinct ``file_name`` values of the three feeds."""
+        return (self.transaction_feed.select("file_name")
+                .unionByName(self.blacklist_feed.select("file_name"))
+                .unionByName(self.terminal_feed.select("file_name")).distinct())
+
+    def feed(self, kind: str) -> DataFrame:
+        return {"transactions": self.transaction_feed, "blacklist": self.blacklist_feed,
+                "terminals": self.terminal_feed}[kind]
+
+    def feed_of_days(self, kind: str, days: list[dt.date]) -> DataFrame:
+        """Rows of the daily files of one kind, selected by exact names (pushed to the scan)."""
+        return self.feed(kind).filter(F.col("file_name").isin([feed_file_name(kind, d) for d in days]))
 
     def feed_of_day(self, kind: str, day: dt.date) -> DataFrame:
-        """Rows of one daily file, selected by its exact name (pushed to the scan)."""
-        table = {"transactions": "transaction_feed", "blacklist": "blacklist_feed",
-                 "terminals": "terminal_feed"}[kind]
-        return self.table(table).filter(F.col("file_name") == feed_file_name(kind, day))
+        """Rows of one daily file."""
+        return self.feed_of_days(kind, [day])
 
     def feed_up_to(self, kind: str, day: dt.date) -> DataFrame:
         """Rows of every daily file of one kind dated on or before ``day``."""
-        table = {"transactions": "transaction_feed", "blacklist": "blacklist_feed",
-                 "terminals": "terminal_feed"}[kind]
-        df = self.table(table)
-        return df.filter(batch_date_of("file_name") <= F.lit(day))
+        return self.feed(kind).filter(batch_date_of("file_name") <= F.lit(day))

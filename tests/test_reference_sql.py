@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fraudmart.plans import activity, audits, loads, rules
+from fraudmart.plans import activity, audits, investigations, loads, rules
 from fraudmart.plans.reference_sql import names, reference_sql
 from tests.compare import assert_same, duckdb_rows, spark_rows
 
@@ -25,6 +25,7 @@ JOBS = {
     **{n: getattr(activity, n) for n in [
         "busiest_cards", "card_daily_activity", "terminal_daily_activity",
         "city_daily_activity", "card_sessions"]},
+    "compromised_terminals": investigations.compromised_terminals,
 }
 
 
