@@ -15,6 +15,7 @@ import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,10 @@ def with_check(digests: np.ndarray) -> np.ndarray:
 class Paragraphs:
     """The paragraphs of a text as digests, and its tables of any size.
 
-    A paragraph is a line; one of more than ``part_words`` words is cut into
-    parts of so many.  A paragraph's repeats are told apart by their number.
+    A paragraph is a line; one of more than ``part_words`` words is cut after
+    every word whose hash is a multiple of ``part_words``, so parts have about
+    so many words and an edit changes only the parts around it.  A paragraph's
+    repeats are told apart by their number.
     """
 
     def __init__(self, text: str, part_words: int = 8):
@@ -52,7 +55,8 @@ class Paragraphs:
         parts: Counter[str] = Counter()
         for line in self.text.split("\n"):
             words = line.split()
-            parts.update(" ".join(words[i: i + self.part_words]) for i in range(0, len(words), self.part_words))
+            ends = [i for i, word in enumerate(words, 1) if xxhash.xxh32_intdigest(word) % self.part_words == 0] if len(words) > self.part_words else []
+            parts.update(" ".join(words[i:j]) for i, j in pairwise([0, *ends, len(words)]) if i < j)
         found = [xxhash.xxh64_intdigest(part, k) for part, n in parts.items() for k in range(n)]
         return with_check(np.array(found, np.uint64))
 

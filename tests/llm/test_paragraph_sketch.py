@@ -21,6 +21,14 @@ def test_difference_recovers_the_digests():
     assert sketch.peel(*sketch.Paragraphs("\n".join(map(str, range(500)))).table(sketch.CELLS)) is None
 
 
+def test_early_edits_of_a_long_line_change_few_parts():
+    draw = random.Random(5)
+    words = [f"w{draw.randrange(3000)}" for _ in range(2000)]
+    text = sketch.Paragraphs(" ".join(words))
+    for edited in (["new", *words], words[1:], [*words[:9], "new", "words", *words[9:]], words[:5] + words[8:]):
+        assert sketch.likeness(text, sketch.Paragraphs(" ".join(edited))) > 0.97
+
+
 @pytest.mark.parametrize("parts", [1, 6])
 def test_documents_equal_brute_force(spark, parts):
     docs = odd_documents(spark, ["one\ntwo\nthree"] * 3)
