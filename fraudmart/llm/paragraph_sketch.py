@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fraudmart.llm.documents import documents, read_texts
 from fraudmart.plans.storage import stored
 
-CELLS = 12
+CELLS = 24
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 CHECK = np.uint64(0xD6E8FEB86659FD93)
 

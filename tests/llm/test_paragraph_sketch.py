@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 
@@ -21,6 +22,18 @@ def test_difference_recovers_the_digests():
     assert sketch.peel(*sketch.Paragraphs("\n".join(map(str, range(500)))).table(sketch.CELLS)) is None
 
 
+def test_stored_fingerprints_give_back_fourteen_changes():
+    def table(text):
+        raw = base64.b64decode(sketch.Paragraphs(text).fingerprint)
+        cells = len(raw) // 10
+        return np.frombuffer(raw, "<u2", cells).astype(int), np.frombuffer(raw, "<u8", cells, 2 * cells)
+
+    same = [f"line {i}" for i in range(300)]
+    (n, x), (m, y) = table("\n".join([*same, *map(str, range(7))])), table("\n".join([*same, *map(str, range(7, 14))]))
+    digests, sides = sketch.peel(n - m, x ^ y)
+    assert len(digests) == 14 and sides.sum() == 0
+
+
 def test_early_edits_of_a_long_line_change_few_parts():
     draw = random.Random(5)
     words = [f"w{draw.randrange(3000)}" for _ in range(2000)]
