@@ -99,6 +99,13 @@ def words_taken(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     A document's place in its source is a running sum in two steps, over the
     square root of the source's rows each, so no source ends in one task.
     """
+    taken, sources = rows_taken(docs, weights, share, passes, block_words, seed)
+    return taken.join(sources.select("source_no", "source_size", "target"), "source_no").select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def rows_taken(docs: DataFrame, weights: tuple[float, ...], share: float, passes: int, block_words: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``size``, ``source_no`` and ``taken`` of each row, and the sources with their targets."""
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
                    .withColumn("row", F.monotonically_increasing_id()), "sizes")
     sources = stored(source_targets(sized, weights, share, passes), "sources")
@@ -117,21 +124,86 @@ def words_taken(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     times = mix_slots(sources, block_words, seed=seed).groupBy("source_no", "block").agg(F.count("*").alias("times")).hint("merge")
     taken = (pieces.select("row", "doc_id", "size", "source_no", "block", words.alias("words")).join(times, ["source_no", "block"], "left")
              .groupBy("row", "doc_id", "size", "source_no").agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken")))
-    return taken.join(sources.select("source_no", "source_size", "target"), "source_no").select(
-        "doc_id", "size", "source_size", "target", "taken")
+    return taken, sources
+
 
+def copies_of_long(sources: DataFrame, long: DataFrame, passes: int) -> DataFrame:
+    """Whole copies of each source's long documents, and the words ``left`` to its short ones.
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    From the longest on, a document gets the copies that the remaining words
+    call for, rounded up or down by a fixed draw, unless the documents after
+    it could then not make up the difference.
+    """
+    by_length = long.groupBy("source_no").agg(F.sort_array(F.collect_list(F.struct("size", "doc_id")), asc=False).alias("long"))
+
+    def place(done: Column, doc: Column) -> Column:
+        size, left, after = doc["size"], done["left"], done["rest"] - doc["size"]
+        draw = F.pmod(F.xxhash64(F.lit(7), doc["doc_id"]), F.lit(1 << 20)) / (1 << 20)
+        fewest, most = F.ceil((left - passes * after) / size), F.floor(left / size)
+        short_of, beyond = left - most * size - passes * after, (most + 1) * size - left
+        copies = (F.when(fewest <= most, F.least(most, F.greatest(fewest, F.floor(left / done["rest"] + draw))))
+                  .when(short_of <= beyond, most).otherwise(most + 1))
+        copies = F.least(F.lit(passes), F.greatest(F.lit(0), copies)).cast("long")
+        return F.struct((left - copies * size).alias("left"), after.alias("rest"),
+                        F.concat(done["copies"], F.array(F.struct(doc["doc_id"].alias("doc_id"), copies.alias("copies")))).alias("copies"))
+
+    none = F.array().cast(f"array<struct<doc_id:{long.schema['doc_id'].dataType.simpleString()},copies:bigint>>")
+    start = F.struct(F.col("target").alias("left"), F.col("source_size").alias("rest"), none.alias("copies"))
+    return (sources.where("source_size > 0").join(by_length, "source_no", "left")
+            .select("source_no", F.when(F.col("long").isNull(), start).otherwise(F.aggregate("long", start, place)).alias("done"))
+            .select("source_no", "done.left", "done.copies"))
+
+
+def copies_of_short(short: DataFrame, left: DataFrame, passes: int) -> DataFrame:
+    """Whole copies of the short documents, which together have the words ``left`` to their source.
+
+    What the mix takes of them is raised or lowered to that sum.  A running sum
+    of it, over documents of falling size, is rounded, so errors cancel out.
+    It is formed in two steps like a document's place in its source.
+    """
+    unit = 1 << 20
+    classed = short.withColumn("class", -F.floor(4 * F.log2("size")))
+    classes = classed.groupBy("source_no", "class").agg(F.count("*").alias("docs"), F.sum("size").alias("size"), F.sum("taken").alias("taken"))
+    source = Window.partitionBy("source_no")
+    sums = classes.select("source_no", "class", "docs", (passes * F.sum("size").over(source)).alias("room"), F.sum("taken").over(source).alias("sum"))
+    # Stored, so that its small size is known and the documents need not be dealt out by class to meet it.
+    sums = stored(sums.join(left, "source_no").withColumn("left", F.greatest(F.lit(0.0), F.least("left", "room"))), "size-classes")
+    rate = F.col("taken") / F.col("size")
+    raised = passes - (passes - rate) * (F.col("room") - F.col("left")) / F.greatest(F.lit(1), F.col("room") - F.col("sum"))
+    wanted = F.when(F.col("left") <= F.col("sum"), rate * F.col("left") / F.greatest(F.lit(1), "sum")).otherwise(raised)
+    order = F.xxhash64(F.lit(11), "doc_id")
+    dealt = classed.join(sums, ["source_no", "class"]).select(
+        "source_no", "doc_id", "class", order.alias("order"), F.pmod(order, F.ceil(F.sqrt("docs"))).alias("chunk"), F.round(wanted * unit).cast("long").alias("wanted"))
+    earlier = Window.partitionBy("source_no").orderBy("class", "chunk").rowsBetween(Window.unboundedPreceding, 0)
+    starts = (dealt.groupBy("source_no", "class", "chunk").agg(F.sum("wanted").alias("all"))
+              .select("source_no", "class", "chunk", (F.sum("all").over(earlier) - F.col("all") + unit // 2).alias("start")))
+    inside = Window.partitionBy("source_no", "class", "chunk").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("start") + F.col("end")
+    return (dealt.withColumn("end", F.sum("wanted").over(inside)).join(starts, ["source_no", "class", "chunk"])
+            .select("source_no", "doc_id", (F.floor(end / unit) - F.floor((end - F.col("wanted")) / unit)).alias("copies")))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, passes: int = 2,
+                    block_words: int = 64, seed: int = 1, long_part: int = 1000) -> DataFrame:
     """The documents as the mix repeats or leaves them; columns unchanged.
 
-    A document of which the mix takes x times its words appears x times,
-    rounded up or down by a fixed draw, so the sources' words keep near their
-    targets on average and texts stay whole.
+    Texts stay whole, so what the mix takes of each is rounded to whole copies,
+    at most ``passes``.  Documents of more than 1 / ``long_part`` of their
+    source, of which there are fewer than ``long_part``, are rounded first, and
+    the short ones make up the difference to the source's target.  Rows with
+    the same id and source are repeated together.
     """
-    draw = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    copies = (words_taken(docs, **options).where("taken > 0").select("doc_id", F.floor(F.col("taken") / F.col("size") + draw).alias("_copies"))
-              .where("_copies > 0").groupBy("doc_id").agg(F.max("_copies").alias("_copies")))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(docs.columns)
+    taken, sources = rows_taken(docs, weights, share, passes, block_words, seed)
+    sized = stored(taken.where("size > 0").groupBy("source_no", "doc_id").agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"))
+                   .join(sources.select("source_no", (F.col("source_size") / long_part).alias("limit")), "source_no")
+                   .withColumn("long", F.col("size") > F.col("limit")).drop("limit"), "taken")
+    long = stored(copies_of_long(sources, sized.where("long"), passes), "long-documents")
+    copies = (long.select("source_no", F.explode("copies").alias("doc")).select("source_no", "doc.doc_id", "doc.copies")
+              .unionByName(copies_of_short(sized.where("not long"), long.select("source_no", "left"), passes)).where("copies > 0"))
+    copies = copies.join(sources.select("source_no", F.col("source").alias("_source")), "source_no").select(
+        F.col("doc_id").alias("_id"), "_source", F.col("copies").alias("_copies"))
+    return (docs.join(copies, docs.doc_id.eqNullSafe(copies._id) & docs.source.eqNullSafe(copies._source))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(docs.columns))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,6 +46,17 @@ def test_mix_meets_targets(spark):
     assert len(got) == 900 and all(taken[s] == pytest.approx(targets[s], rel=0.02, abs=64) for s in sizes)
 
 
+def test_whole_documents_meet_targets_beside_a_very_long_one(spark):
+    rows = [(1000 * k + i, "w " * (6000 if i == 0 else 5 + i % 40), source) for k, source in enumerate(["a", "b", "c", "d", None]) for i in range(400)]
+    docs = spark.createDataFrame([*rows, rows[7]], "doc_id long, text string, source string")
+    size, source = mixing.word_count(F.col("text")), {i: s for i, _, s in rows}
+    targets = {source[r.doc_id]: r.target for r in mixing.words_taken(docs).collect()}
+    mixed = mixing.mixed_documents(docs)
+    words = {r.source: r.words for r in mixed.groupBy("source").agg(F.sum(size).alias("words")).collect()}
+    assert words == {s: pytest.approx(t, rel=0.01) for s, t in targets.items()}
+    assert mixed.groupBy("doc_id").count().where("doc_id != 7").agg(F.max("count")).head()[0] <= 2
+
+
 def test_shards_mix_all_sources(spark):
     sources = spark.createDataFrame([(1, 64_000, 64_000.0), (2, 128_000, 32_000.0)], "source_no int, source_size long, target double")
     slots = mixing.mix_slots(sources, shard_blocks=100).collect()
