@@ -5,13 +5,16 @@ Its output softmax is factored: first the class of the next word, then the
 word among those of its class.  It knows the most frequent words; for the
 others it predicts that one of them follows, and the corpus counts say which.
 The counts cover every training document.  The network is trained in numpy by
-truncated backpropagation on a bounded sample.
+truncated backpropagation: first on a sample, then on all training documents,
+where each partition trains a copy and the copies are averaged.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from copy import deepcopy
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +47,10 @@ class WordModel:
         self.to_word = np.zeros((classes, units, per_class), np.float32)
         self.word_bias = np.where(padded > 0, np.log(np.maximum(padded, 1e-9)), -1e9).astype(np.float32)
 
+    @property
+    def weights(self) -> list[np.ndarray]:
+        return [*self.layer.weights, self.to_class, self.class_bias, self.to_word, self.word_bias]
+
     def _by_class(self, symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         order = np.argsort(symbols // self.per_class, kind="stable")
         found, first = np.unique(symbols[order] // self.per_class, return_index=True)
@@ -62,15 +69,17 @@ class WordModel:
             found[rows] += inside[np.arange(len(rows)), symbols[rows] % self.per_class] - np.log(np.exp(inside).sum(axis=1))
         return found
 
-    def train(self, stream: np.ndarray, lanes: int = 64, steps: int = 24, most: int = 500) -> None:
-        """Truncated backpropagation over a stream of documents, cut into lanes that run side by side."""
+    def train(self, stream: np.ndarray, lanes: int = 64, steps: int = 24, most: int | None = 500, adam: Adam | None = None) -> None:
+        """Truncated backpropagation over a stream of documents, cut into lanes that run side by side.
+
+        Takes ``most`` steps, from the start again where the stream ends, or goes through it once if None.
+        """
         length = len(stream) // lanes
         if length < 2:
             return
         grid, state = stream[: length * lanes].reshape(lanes, length).T, np.zeros((lanes, self.layer.units), np.float32)
-        weights = [*self.layer.weights, self.to_class, self.class_bias, self.to_word, self.word_bias]
-        adam, at = Adam(weights, 0.01), 0
-        for _ in range(most):
+        adam, at = adam or Adam(self.weights, 0.01), 0
+        for _ in range(-(-(length - 1) // steps) if most is None else most):
             if at + 1 >= length:
                 at, state = 0, np.zeros_like(state)
             way, states = [], []
@@ -135,6 +144,59 @@ def count_words(docs: DataFrame, flush: int = 500_000) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def learn_from_all(model: WordModel, symbol: dict[bytes, int], training: DataFrame, rounds: int = 4, lanes: int = 256,
+                   slab: int = 1 << 20, piece: int = 4096) -> None:
+    """Train the model on every document of ``training``, each in one of the rounds.
+
+    In a round each partition trains a copy of the model on its documents.
+    The new weights are the copies' mean by number of words; they are summed up
+    in pieces, so neither a task nor the driver holds many copies.
+    """
+    spark, schema = training.sparkSession, "piece int, n long, weights binary"
+
+    def packed(rows: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        numbers, n, weights = zip(*rows, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(n, pa.int64()), pa.array([w.tobytes() for w in weights], pa.binary())],
+                                          ["piece", "n", "weights"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            for k, n, weights in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                before, total = sums.get(k, (0, 0.0))
+                sums[k] = before + n, total + np.frombuffer(weights)
+        if sums:
+            yield packed([(k, n, total) for k, (n, total) in sums.items()])
+
+    for turn in range(rounds):
+        shared = spark.sparkContext.broadcast((model, symbol))
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            mine, symbol = deepcopy(shared.value[0]), shared.value[1]
+            adam, stream, n = Adam(mine.weights, 0.003), [0], 0
+            for batch in batches:
+                for text in read_texts(batch):
+                    stream += [symbol.get(w, 1) for w in words_of(text)]
+                    if len(stream) > slab:
+                        mine.train(np.array(stream), lanes, most=None, adam=adam)
+                        n, stream = n + len(stream) - 1, [0]
+            if len(stream) > 1:
+                # Fewer lanes for a short stream, so that it still gives some thirty steps.
+                mine.train(np.array(stream), max(1, min(lanes, len(stream) // 768)), most=None, adam=adam)
+                n += len(stream) - 1
+            if n:
+                flat = np.concatenate([w.ravel() for w in mine.weights]).astype(np.float64) * n
+                yield packed([(k, n, flat[i: i + piece]) for k, i in enumerate(range(0, len(flat), piece))])
+
+        part = training.where(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(rounds)) == turn).select("text")
+        found = part.mapInArrow(learn, schema).repartition("piece").mapInArrow(add_up, schema).collect()
+        shared.unpersist()
+        if found:
+            mean = np.concatenate([np.frombuffer(r.weights) / r.n for r in sorted(found, key=lambda r: r.piece)])
+            for w, new in zip(model.weights, np.split(mean, np.cumsum([w.size for w in model.weights])[:-1]), strict=True):
+                w[...] = new.reshape(w.shape)
+
+
 def log_likelihoods(docs: DataFrame, training: DataFrame, vocabulary: int = 4096, shared_words: int = 1_000_000,
                     passages: int = 3000, characters: int = 2000) -> DataFrame:
     """Score every text by the model and by word counts of ``training``.
@@ -147,8 +209,10 @@ def log_likelihoods(docs: DataFrame, training: DataFrame, vocabulary: int = 4096
 
     Words that make up a share of at least 1 / ``shared_words`` of the corpus,
     at most that many, are given to all tasks.  The others of each text meet
-    their counts in a shuffle.  The network learns from some ``passages``
-    texts of ``characters`` each, however large the corpus is.
+    their counts in a shuffle.  The network starts from some ``passages``
+    texts of ``characters`` each and then learns from all of ``training``.  It
+    knows ``vocabulary`` symbols, or the square root of the corpus's words if
+    that is more, as far as these are among the words given to all tasks.
     """
     spark = docs.sparkSession
     counts = stored(count_words(training), "word-counts")
@@ -156,17 +220,19 @@ def log_likelihoods(docs: DataFrame, training: DataFrame, vocabulary: int = 4096
     total, distinct, ends = counts.agg(*(F.coalesce(x, F.lit(0)) for x in (F.sum("n"), F.count("*"), ends))).head()
     common = counts.where((F.length("word") > 0) & (F.col("n") * shared_words >= total)).collect()
     frequent = sorted(((bytes(r.word), r.n) for r in common), key=lambda x: (-x[1], x[0]))
+    vocabulary = max(vocabulary, isqrt(total))
     inside = frequent[: vocabulary - 2]
     others, kinds = total - ends - sum(n for _, n in inside), distinct - (ends > 0) - len(inside)
 
     symbol = {END: 0} | {w: i for i, (w, _) in enumerate(inside, 2)}
-    model = WordModel(np.array([ends, others, *(n for _, n in inside)], np.float64))
+    model = WordModel(np.array([ends, others, *(n for _, n in inside)], np.float64), per_class=max(64, isqrt(vocabulary)))
     share = min(1.0, passages / max(1, ends))
     picked = training.where(F.pmod(F.xxhash64("doc_id", F.lit("passage")), F.lit(1 << 20)) < share * (1 << 20))
     start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - characters))
     sample = sorted(r[0] or "" for r in picked.select(F.col("text").substr(start.cast("int"), F.lit(characters))).collect())
     np.random.default_rng(1).shuffle(sample)
     model.train(np.array([0, *(symbol.get(w, 1) for text in sample for w in words_of(text.encode()))], np.int64))
+    learn_from_all(model, symbol, training)
 
     number = {END: 0} | {w: i for i, (w, _) in enumerate(frequent, 2)}
     shared = spark.sparkContext.broadcast((model, number, np.array([ends, 0, *(n for _, n in frequent)], np.float64), len(inside) + 2))

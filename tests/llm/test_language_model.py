@@ -44,6 +44,13 @@ def test_beats_word_counts_on_held_out_documents(spark, sf001):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_network_learns_from_all_documents_and_more_words(spark):
+    rows = [(i, " ".join(f"w{(i + k) % 20}" for k in range(200))) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = language_model.log_likelihoods(docs.where("doc_id < 20"), docs, vocabulary=3, passages=1, characters=10).collect()
+    assert sum(r.score for r in got) > 0.8 * sum(r.base_score for r in got)
+
+
 def test_nothing_to_learn_from_and_empty_table(spark):
     docs = odd_documents(spark)
     rows = language_model.log_likelihoods(docs, no_documents(spark)).collect()
