@@ -35,26 +35,31 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
-def ancestor_jumps(messages: DataFrame) -> list[DataFrame]:
-    """For each k, every message's ancestor 2^k steps up (``up``, NULL beyond the root).
+def ancestor_jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Jumps towards the root, and every message's path from it.
 
-    The columns ``score`` and ``depth`` sum over the messages passed, so those
-    of the last table hold for the whole path from the root.
+    The k-th table of jumps holds, for the messages that deep, the ancestor
+    2^k steps ``up``.  The second result has each message's ``parent``, and the
+    ``depth`` and ``score`` summed over its path.  Only messages whose path is
+    not complete take part in a round.
     """
     nodes = (messages.where("tree_id is not null and message_id is not null").groupBy("tree_id", F.col("message_id").alias("node"))
              .agg(F.min("parent_id").alias("up"), F.coalesce(F.min("score").cast("double"), F.lit(0.0)).alias("score"),
                   F.lit(1).cast("long").alias("depth")))
     known = nodes.select("tree_id", F.col("node").alias("up"), F.lit(True).alias("_known"))
-    jumps = [stored(nodes.join(known, ["tree_id", "up"], "left").withColumn("up", F.when(F.col("_known"), F.col("up"))).drop("_known"), "jumps")]
-    steps, rows = 1, jumps[0].count()
-    while steps <= rows and not jumps[-1].where("up is not null").isEmpty():
-        further = jumps[-1].select("tree_id", F.col("node").alias("up"), F.col("up").alias("_up"), F.col("score").alias("_score"),
-                                   F.col("depth").alias("_depth"))
-        jumps.append(stored(jumps[-1].join(further, ["tree_id", "up"], "left").select(
-            "tree_id", "node", F.col("_up").alias("up"), (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")), "jumps"))
+    reached = stored(nodes.join(known, ["tree_id", "up"], "left").withColumn("up", F.when(F.col("_known"), F.col("up")))
+                     .select("tree_id", "node", "up", F.col("up").alias("parent"), "score", "depth"), "jumps")
+    complete, steps, rows, jumps = reached.where("up is null"), 1, reached.count(), []
+    while steps <= rows and not (open_ := reached.where("up is not null")).isEmpty():
+        jumps.append(open_.select("tree_id", "node", "up"))
+        further = complete.unionByName(open_).select("tree_id", F.col("node").alias("up"), F.col("up").alias("_up"),
+                                                     F.col("score").alias("_score"), F.col("depth").alias("_depth"))
+        reached = stored(open_.join(further, ["tree_id", "up"]).select(
+            "tree_id", "node", F.col("_up").alias("up"), "parent", (F.col("score") + F.col("_score")).alias("score"),
+            (F.col("depth") + F.col("_depth")).alias("depth")), "jumps")
+        complete = complete.unionByName(reached.where("up is null"))
         steps *= 2
-    return jumps
+    return jumps, complete
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -64,17 +69,16 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     scores; ties go to the smaller leaf), ``leaf_id``, ``position`` (from 1)
     and ``message_id``.
     """
-    jumps = ancestor_jumps(messages)
-    parents = jumps[0].where("up is not null").select("tree_id", F.col("up").alias("node")).distinct()
-    leaves = jumps[-1].where("up is null").join(parents, ["tree_id", "node"], "left_anti")
+    jumps, paths = ancestor_jumps(messages)
+    parents = paths.where("parent is not null").select("tree_id", F.col("parent").alias("node")).distinct()
     order = Window.partitionBy("tree_id").orderBy(F.desc("score"), "node")
-    paths = (leaves.withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= branches)
+    paths = (paths.join(parents, ["tree_id", "node"], "left_anti")
+             .withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= branches)
              .select("tree_id", "branch", F.col("node").alias("leaf_id"), "node", F.col("depth").alias("position")))
-    for k in reversed(range(len(jumps) - 1)):
+    for k, jump in reversed([*enumerate(jumps)]):
         above = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("node"), (F.col("position") - (1 << k)).alias("position")))
         both = F.array_compact(F.array(F.struct("node", "position"), above))
-        paths = (paths.join(jumps[k].select("tree_id", "node", "up"), ["tree_id", "node"])
-                 .select("tree_id", "branch", "leaf_id", F.inline(both)))
+        paths = paths.join(jump, ["tree_id", "node"], "left").select("tree_id", "branch", "leaf_id", F.inline(both))
     return paths.withColumnRenamed("node", "message_id")
 
 
