@@ -145,17 +145,19 @@ class PrefixTokens:
 
 
 class Units(dict):
-    """What is known of each short stretch of text, worked out once."""
+    """What is known of each short stretch of text, worked out once; emptied beyond about ``most`` bytes."""
 
-    def __init__(self, find: Callable[[str | bytes], object], most: int = 600_000):
+    def __init__(self, find: Callable[[str | bytes], bytes | PrefixTokens], most: int):
         super().__init__()
-        self.find, self.most = find, most
+        self.find, self.most, self.size = find, most, 0
 
-    def __missing__(self, unit: str | bytes) -> object:
+    def __missing__(self, unit: str | bytes) -> bytes | PrefixTokens:
         found = self.find(unit)
         if len(unit) < 64:
-            if len(self) >= self.most:
+            self.size += 200 + 2 * len(unit) + (len(found) if isinstance(found, bytes) else 300)
+            if self.size > self.most:
                 self.clear()
+                self.size = 0
             self[unit] = found
         return found
 
@@ -172,9 +174,9 @@ class Encoder:
         import regex
 
         self.vocabulary, self.pieces = vocabulary, regex.compile(PATTERN)
-        self.units = Units(lambda unit: self._encode(f" {unit}"))
-        self.others = Units(self._piece, 50_000)
-        self.starts = Units(lambda start: PrefixTokens(vocabulary, start), 100_000)
+        self.units = Units(lambda unit: self._encode(f" {unit}"), 100 << 20)
+        self.others = Units(self._piece, 15 << 20)
+        self.starts = Units(lambda start: PrefixTokens(vocabulary, start), 35 << 20)
 
     def _piece(self, piece: str) -> bytes:
         raw = piece.encode()
@@ -240,7 +242,10 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
-    """Encode and decode each text in one pass: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``."""
+    """Encode and decode each text in one pass.
+
+    Columns: ``doc_id``, ``n_tokens``, ``ids`` (little-endian 32-bit numbers), ``ids_sha256``, ``decoded_sha256``.
+    """
     spark = docs.sparkSession
     content = spark.sparkContext.broadcast(read_file(spark, ranks))
 
@@ -250,17 +255,18 @@ def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
             rows = []
             for text in read_texts(batch):
                 ids = own.encode(text.decode())
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
-            n, ids, decoded = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
-                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                rows.append((len(ids) // 4, ids, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
+            columns = zip(*rows, strict=True) if rows else ((),) * 4
+            types = pa.int64(), pa.binary(), pa.string(), pa.string()
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                                             ["doc_id", "n_tokens", "ids", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        run, "doc_id long, n_tokens long, ids binary, ids_sha256 string, decoded_sha256 string")
 
 
 def document_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """``tokenizers``: the folder of the rank file, by default that in ``TOKENIZER_DIR``."""
     import os
 
-    return round_trip(documents(spark, folder), f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+    return round_trip(documents(spark, folder), f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken").drop("ids")

@@ -93,7 +93,7 @@ def copy_groups(docs: DataFrame, max_cells: int = 1 << 26) -> DataFrame:
     hashed = stored(docs.select("doc_id", F.xxhash64(text).alias("key"), F.unhex(F.sha2(text, 256)).alias("digest")), "hashed")
     cells = 1 << int(np.clip(np.ceil(np.log2(16 * max(1, hashed.count()))), 10, np.log2(max_cells)))
     candidate = may_repeat(docs.sparkSession, repeated_cells(hashed, cells))
-    marked = hashed.select("doc_id", "digest", candidate.alias("candidate"))
+    marked = stored(hashed.select("doc_id", "digest", candidate.alias("candidate")), "marked")
     groups = stored(marked.where("candidate").groupBy("digest")
                     .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"), "groups")
     hits = marked.where("candidate").select("doc_id", "digest").join(groups, "digest", "left")
