@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraudmart.llm import bpe, exact_dedup, mixing, quality, simhash
 from fraudmart.llm.documents import documents
@@ -39,9 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text (``ids``, little-endian 32-bit), and the digest of what they decode to."""
     ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.round_trip(docs, ranks).select("doc_id", "n_tokens", "ids", "decoded_sha256")
 
 
 STAGES = [
