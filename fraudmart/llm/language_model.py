@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.llm.documents import documents, fold, read_texts
-from fraudmart.llm.gru import Adam, Layer, softmax
+from fraudmart.llm.gru import Adam, Layer
 from fraudmart.plans.storage import stored
 
 END = b""
@@ -34,6 +34,17 @@ def words_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
+def exponentials(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """exp(states @ weights + bias) and its sum by row, both up to one common factor.
+
+    States lie between -1 and 1, which bounds the exponents without a look at every one.
+    """
+    x, bound = states @ weights, float((np.abs(weights).sum(axis=0) + bias).max())
+    x += bias - max(0.0, bound - 80)
+    np.exp(x, out=x)
+    return x, x @ np.ones(x.shape[1], np.float32)
+
+
 class WordModel:
     """Predicts symbols: 0 is the end, 1 any word outside the vocabulary, then its words by frequency."""
 
@@ -43,31 +54,30 @@ class WordModel:
         padded = np.zeros(classes * per_class)
         padded[: len(counts)] = counts + 0.5
         padded = padded.reshape(classes, per_class)
-        self.to_class, self.class_bias = np.zeros((units, classes), np.float32), np.log(padded.sum(axis=1)).astype(np.float32)
+        self.to_class, self.class_bias = np.zeros((units, classes), np.float32), np.log(padded.sum(axis=1) / padded.sum()).astype(np.float32)
         self.to_word = np.zeros((classes, units, per_class), np.float32)
-        self.word_bias = np.where(padded > 0, np.log(np.maximum(padded, 1e-9)), -1e9).astype(np.float32)
+        self.word_bias = np.where(padded > 0, np.log(np.maximum(padded, 1e-9) / padded.sum(axis=1, keepdims=True)), -1e9).astype(np.float32)
 
     @property
     def weights(self) -> list[np.ndarray]:
         return [*self.layer.weights, self.to_class, self.class_bias, self.to_word, self.word_bias]
 
     def _by_class(self, symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        order = np.argsort(symbols // self.per_class, kind="stable")
-        found, first = np.unique(symbols[order] // self.per_class, return_index=True)
-        yield from zip(found.tolist(), np.split(order, first[1:]), strict=True)
+        classes = (symbols // self.per_class).astype(np.int16 if len(self.class_bias) < 1 << 15 else np.int64)
+        order, sizes = np.argsort(classes, kind="stable"), np.bincount(classes)
+        found = np.flatnonzero(sizes)
+        yield from zip(found.tolist(), np.split(order, np.cumsum(sizes[found])[:-1]), strict=True)
 
     def log_likelihood(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Natural logarithm of each symbol's probability after the given states."""
         if not len(symbols):
             return np.zeros(0, np.float32)
-        scores = states @ self.to_class + self.class_bias
-        scores -= scores.max(axis=1, keepdims=True)
-        found = scores[np.arange(len(symbols)), symbols // self.per_class] - np.log(np.exp(scores).sum(axis=1))
+        likely, total = exponentials(states, self.to_class, self.class_bias)
+        found = likely[np.arange(len(symbols)), symbols // self.per_class] / total
         for k, rows in self._by_class(symbols):
-            inside = states[rows] @ self.to_word[k] + self.word_bias[k]
-            inside -= inside.max(axis=1, keepdims=True)
-            found[rows] += inside[np.arange(len(rows)), symbols[rows] % self.per_class] - np.log(np.exp(inside).sum(axis=1))
-        return found
+            likely, total = exponentials(states[rows], self.to_word[k], self.word_bias[k])
+            found[rows] *= likely[np.arange(len(rows)), symbols[rows] % self.per_class] / total
+        return np.log(np.maximum(found, np.finfo(np.float32).tiny))
 
     def train(self, stream: np.ndarray, lanes: int = 64, steps: int = 24, most: int | None = 500, adam: Adam | None = None) -> None:
         """Truncated backpropagation over a stream of documents, cut into lanes that run side by side.
@@ -89,13 +99,16 @@ class WordModel:
                 way.append(back)
                 states.append(state)
             wanted, seen = grid[at + 1: at + 1 + len(way)].reshape(-1), np.concatenate(states)
-            classes = softmax(seen @ self.to_class + self.class_bias)
+            classes, total = exponentials(seen, self.to_class, self.class_bias)
+            classes /= total[:, None]
             classes[np.arange(len(wanted)), wanted // self.per_class] -= 1
             into, to_word, word_bias = classes @ self.to_class.T, np.zeros_like(self.to_word), np.zeros_like(self.word_bias)
             for k, rows in self._by_class(wanted):
-                inside = softmax(seen[rows] @ self.to_word[k] + self.word_bias[k])
+                own = seen[rows]
+                inside, total = exponentials(own, self.to_word[k], self.word_bias[k])
+                inside /= total[:, None]
                 inside[np.arange(len(rows)), wanted[rows] % self.per_class] -= 1
-                to_word[k], word_bias[k] = seen[rows].T @ inside, inside.sum(axis=0)
+                to_word[k], word_bias[k] = own.T @ inside, inside.sum(axis=0)
                 into[rows] += inside @ self.to_word[k].T
             n = np.float32(len(wanted))
             found = [*self.layer.back(way, (into / n).reshape(len(way), lanes, -1)),
@@ -104,16 +117,20 @@ class WordModel:
             at += steps
 
     def score(self, texts: list[np.ndarray], window: int = 32, slab: int = 2048) -> np.ndarray:
-        """log10 of the probability of each text, whose last symbol is the end; the state is kept from window to window."""
+        """log10 of the probability of each text, whose last symbol is the end; the state is kept from window to window.
+
+        Windows grow as texts end, so that each holds about as many words as half a slab's first one.
+        """
         lengths, total = np.array(list(map(len, texts))), np.zeros(len(texts))
         order = np.argsort(-lengths, kind="stable")
         for i in range(0, len(order), slab):
             rows = order[i: i + slab]
             state, previous = np.zeros((len(rows), self.layer.units), np.float32), np.zeros(len(rows), np.int64)
-            for start in range(0, int(lengths[rows[0]]), window):
-                rows = rows[lengths[rows] > start]
+            start = 0
+            while len(rows := rows[lengths[rows] > start]):
                 state, previous = state[: len(rows)], previous[: len(rows)]
-                wanted = np.zeros((min(window, int(lengths[rows[0]]) - start), len(rows)), np.int64)
+                ahead = max(window, window * slab // (2 * len(rows)))
+                wanted = np.zeros((min(ahead, int(lengths[rows[0]]) - start), len(rows)), np.int64)
                 inside = np.minimum(lengths[rows] - start, len(wanted))
                 for k, row in enumerate(rows):
                     wanted[: inside[k], k] = texts[row][start: start + len(wanted)]
@@ -125,6 +142,7 @@ class WordModel:
                 real = np.arange(len(wanted))[:, None] < inside
                 found = self.log_likelihood(np.stack(states)[real], wanted[real])
                 total += np.bincount(np.broadcast_to(rows, wanted.shape)[real], found, len(texts))
+                start += len(wanted)
         return total / LOG10
 
 
@@ -144,36 +162,38 @@ def count_words(docs: DataFrame, flush: int = 500_000) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_from_all(model: WordModel, symbol: dict[bytes, int], training: DataFrame, rounds: int = 4, lanes: int = 256,
+def learn_from_all(model: WordModel, symbol: dict[bytes, int], training: DataFrame, rounds: int = 4, lanes: int = 512,
                    slab: int = 1 << 20, piece: int = 4096) -> None:
     """Train the model on every document of ``training``, each in one of the rounds.
 
     In a round each partition trains a copy of the model on its documents.
-    The new weights are the copies' mean by number of words; they are summed up
-    in pieces, so neither a task nor the driver holds many copies.
+    The weights then take the copies' mean change by number of words.  Changes
+    travel as 16-bit numbers and are summed up in pieces, so neither a task nor
+    the driver holds many copies.
     """
-    spark, schema = training.sparkSession, "piece int, n long, weights binary"
+    spark, schema = training.sparkSession, "piece int, n long, change binary"
+    flat = lambda model: np.concatenate([w.ravel() for w in model.weights])
 
     def packed(rows: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
-        numbers, n, weights = zip(*rows, strict=True)
-        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(n, pa.int64()), pa.array([w.tobytes() for w in weights], pa.binary())],
-                                          ["piece", "n", "weights"])
+        numbers, n, changes = zip(*rows, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(n, pa.int64()), pa.array([c.tobytes() for c in changes], pa.binary())],
+                                          ["piece", "n", "change"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, tuple[int, np.ndarray]] = {}
         for batch in batches:
-            for k, n, weights in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for k, n, change in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 before, total = sums.get(k, (0, 0.0))
-                sums[k] = before + n, total + np.frombuffer(weights)
+                sums[k] = before + n, total + n * np.frombuffer(change, np.float16).astype(np.float64)
         if sums:
-            yield packed([(k, n, total) for k, (n, total) in sums.items()])
+            yield packed([(k, n, (total / n).astype(np.float32)) for k, (n, total) in sums.items()])
 
     for turn in range(rounds):
         shared = spark.sparkContext.broadcast((model, symbol))
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             mine, symbol = deepcopy(shared.value[0]), shared.value[1]
-            adam, stream, n = Adam(mine.weights, 0.003), [0], 0
+            adam, stream, n = Adam(mine.weights, 0.005), [0], 0
             for batch in batches:
                 for text in read_texts(batch):
                     stream += [symbol.get(w, 1) for w in words_of(text)]
@@ -185,16 +205,16 @@ def learn_from_all(model: WordModel, symbol: dict[bytes, int], training: DataFra
                 mine.train(np.array(stream), max(1, min(lanes, len(stream) // 768)), most=None, adam=adam)
                 n += len(stream) - 1
             if n:
-                flat = np.concatenate([w.ravel() for w in mine.weights]).astype(np.float64) * n
-                yield packed([(k, n, flat[i: i + piece]) for k, i in enumerate(range(0, len(flat), piece))])
+                change = (flat(mine) - flat(shared.value[0])).astype(np.float16)
+                yield packed([(k, n, change[i: i + piece]) for k, i in enumerate(range(0, len(change), piece))])
 
         part = training.where(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(rounds)) == turn).select("text")
         found = part.mapInArrow(learn, schema).repartition("piece").mapInArrow(add_up, schema).collect()
         shared.unpersist()
         if found:
-            mean = np.concatenate([np.frombuffer(r.weights) / r.n for r in sorted(found, key=lambda r: r.piece)])
-            for w, new in zip(model.weights, np.split(mean, np.cumsum([w.size for w in model.weights])[:-1]), strict=True):
-                w[...] = new.reshape(w.shape)
+            mean = np.concatenate([np.frombuffer(r.change, np.float32) for r in sorted(found, key=lambda r: r.piece)])
+            for w, change in zip(model.weights, np.split(mean, np.cumsum([w.size for w in model.weights])[:-1]), strict=True):
+                w += change.reshape(w.shape)
 
 
 def log_likelihoods(docs: DataFrame, training: DataFrame, vocabulary: int = 4096, shared_words: int = 1_000_000,
