@@ -8,7 +8,6 @@ time on a bounded sample of passages.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from fraudmart.llm.documents import documents, fold, read_texts
 from fraudmart.llm.gru import Adam, Layer, softmax
 
-LETTER = re.compile(r"[^\W\d_]")
 PAD = 256
 UNKNOWN = "und"
 
@@ -119,7 +117,7 @@ def identify(docs: DataFrame, training: DataFrame, per_language: int = 500, char
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = read_texts(batch)
-            known = [i for i, x in enumerate(texts) if LETTER.search(x.decode())] if languages else []
+            known = [i for i, x in enumerate(texts) if any(map(str.isalpha, x.decode()))] if languages else []
             lang, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if known:
                 found = shared.value.predict([texts[i] for i in known])

@@ -48,11 +48,12 @@ def exchanged(text: bytes, terms: tuple[bytes, ...]) -> list[tuple[set[bytes], s
 
 
 def train(texts: list[set[bytes]], labels: np.ndarray, features: list[bytes], swaps: list[tuple[set[bytes], set[bytes]]],
-          fairness: float = 10.0, rounds: int = 400) -> np.ndarray:
+          times: list[int] | None = None, fairness: float = 10.0, rounds: int = 400) -> np.ndarray:
     """Weights of the features and, last, a constant; texts and sentences are given by their marks.
 
     The loss is logistic, plus ``fairness`` times the mean squared change of a
-    sentence's score when a name is exchanged.
+    sentence's score when a name is exchanged; ``times`` tells how often each
+    exchange occurs, once by default.
     """
     number = {w: i for i, w in enumerate(features)}
 
@@ -65,13 +66,15 @@ def train(texts: list[set[bytes]], labels: np.ndarray, features: list[bytes], sw
 
     x, y, w = table(texts), labels.astype(np.float32), np.zeros(len(features) + 1, np.float32)
     a, b = (table([pair[k] for pair in swaps]) for k in (0, 1))
+    share = np.array(times or [1] * len(swaps), np.float32)
+    share /= max(1, share.sum())
     adam = Adam([w], 0.1)
     for _ in range(rounds):
         gradient = x.T @ (sigmoid(x @ w) - y) / max(1, len(x)) + 1e-4 * w
         if swaps:
             p, q = sigmoid(a @ w), sigmoid(b @ w)
-            gradient += 2 * fairness * (a.T @ ((p - q) * p * (1 - p)) - b.T @ ((p - q) * q * (1 - q))) / len(swaps)
-            gradient += 2 * fairness * (a - b).T @ ((a - b) @ w) * 0.01 / len(swaps)  # still felt where both scores are near 0 or 1
+            gradient += 2 * fairness * (a.T @ (share * (p - q) * p * (1 - p)) - b.T @ (share * (p - q) * q * (1 - q)))
+            gradient += 2 * fairness * (a - b).T @ (share * ((a - b) @ w)) * 0.01  # still felt where both scores are near 0 or 1
         adam.step([gradient])
     return w
 
@@ -82,8 +85,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, labelled: int = 20_000,
 
     Learns from up to ``labelled`` documents with ``labels.toxic``, a bounded
     sample, and the ``most_features`` words and beginnings of words that best
-    tell them apart.  NULL
-    and empty texts have the score of a text without any of those words;
+    tell them apart.  Every mention of a group in those documents counts
+    towards fairness; equal exchanges are summed up before they are collected.  NULL and empty texts have the score of a text without any of those words;
     repeated rows give a row each; without toxic examples all scores are 0.
     """
     spark, terms = docs.sparkSession, tuple(t.encode() for t in identity_terms)
@@ -104,19 +107,24 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, labelled: int = 20_000,
         odds = F.abs(F.col("t") - F.col("c") * (ill / n)) / F.sqrt(F.col("c") * (ill / n) * (1 - ill / n) + 1)
         best = [bytes(r.word) for r in with_word.where("c >= 3").orderBy(odds.desc(), "word").limit(most_features).collect()]
         features = [*best, *(m for t in terms for m in sorted(marks_of(t)) if m not in best)]
-        few = set(features)
+        few, marks = set(features), pa.list_(pa.binary())
 
         def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for text, toxic in zip(read_texts(batch), batch.column("toxic").to_pylist(), strict=True):
-                    swaps = [[list(few & side) for side in pair] for pair in exchanged(text, terms)[:20]]
-                    yield pa.RecordBatch.from_arrays([pa.array([toxic], pa.int32()), pa.array([list(few & marks_of(text))], pa.list_(pa.binary())),
-                                                      pa.array([swaps], pa.list_(pa.list_(pa.list_(pa.binary()))))], ["toxic", "marks", "swaps"])
-
-        rows = examples.select("text", F.col("toxic").cast("int")).mapInArrow(
-            reduced, "toxic int, marks array<binary>, swaps array<array<array<binary>>>").collect()
-        rows = sorted((sorted(map(bytes, r.marks)), r.toxic, [[sorted(map(bytes, side)) for side in pair] for pair in r.swaps]) for r in rows)
-        weights = train([m for m, _, _ in rows], np.array([y for _, y, _ in rows]), features, [pair for _, _, swaps in rows for pair in swaps])
+                found = [sorted(few & marks_of(text)) for text in read_texts(batch)]
+                yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, marks)], ["toxic", "marks"])
+
+        def exchanges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for text in read_texts(batch):
+                    pairs = [[sorted(few & side) for side in pair] for pair in exchanged(text, terms)]
+                    yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], marks) for k in (0, 1)], ["said", "other"])
+
+        labelled_rows = examples.select("text", F.col("toxic").cast("int"))
+        rows = sorted((sorted(map(bytes, r.marks)), r.toxic) for r in labelled_rows.mapInArrow(reduced, "toxic int, marks array<binary>").collect())
+        swaps = sorted(([*map(bytes, r.said)], [*map(bytes, r.other)], r.times) for r in labelled_rows.select("text").mapInArrow(
+            exchanges, "said array<binary>, other array<binary>").groupBy("said", "other").agg(F.count("*").alias("times")).collect())
+        weights = train([m for m, _ in rows], np.array([y for _, y in rows]), features, [pair for *pair, _ in swaps], [n for *_, n in swaps])
         model = dict(zip(features, weights.tolist(), strict=False)), float(weights[-1])
     shared = spark.sparkContext.broadcast(model)
 

@@ -7,7 +7,7 @@ import pytest
 
 from fraudmart.llm import language_id, quality, toxicity
 from fraudmart.llm.gru import Layer
-from tests.llm.odd_rows import no_documents, odd_documents
+from tests.llm.odd_rows import SCHEMA, no_documents, odd_documents
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -19,7 +19,7 @@ def test_language_of_held_out_documents(spark, sf001):
 
 
 def test_language_of_odd_rows(spark):
-    docs = odd_documents(spark, ["123 ...", "é"])
+    docs = odd_documents(spark, ["123 ...", "é", "½ ² 12", "Ⅷ ٣", "½ ª"])
     got = {r.doc_id: r for r in language_id.identify(docs, docs).collect()}
     for r in docs.collect():
         assert (got[r.doc_id].lang_pred == "und") == (not any(c.isalpha() for c in r.text or ""))
@@ -87,6 +87,16 @@ def test_names_of_groups_do_not_raise_the_score():
     assert swaps and gap(fair) < 0.3 * gap(plain) and fair[0] > 1
 
 
+def test_every_mention_of_a_group_counts(spark):
+    """Made-up texts that name a group in many sentences, the insults in the last ones only."""
+    text = "that asian person spoke. " * 30 + "those muslim people are rubbish. " * 10
+    rows = [(i, text if i % 2 else "kind people. a christian wrote this", None, None, 0, 0, 0, "") for i in range(40)]
+    docs = spark.createDataFrame([*rows, (100, "muslim", None, None, 0, 0, 0, ""), (101, "jewish", None, None, 0, 0, 0, "")], SCHEMA)
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(40)], LABELS)
+    got = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, labels, identity_terms=("asian", "muslim", "christian", "jewish")).collect()}
+    assert abs(got[100] - got[101]) < 0.1 and got[1] > 0.5 > got[0]
+
+
 def test_toxicity_of_odd_rows(spark):
     docs, labels = odd_documents(spark), spark.createDataFrame([(0, 1, 0), (7, None, 1), (7, 0, 1), (14, 1, None)], LABELS)
     assert toxicity.toxicity_scores(docs, labels).where("score between 0 and 1").count() == docs.count()
