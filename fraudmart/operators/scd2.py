@@ -13,7 +13,10 @@ full snapshot at load time ``T``:
 
 The merge is one full outer join of the open versions with the snapshot,
 followed by a generator that emits the old and/or the new version of each
-key, so history is read once and shuffled once per merge.
+key.  Closed versions take no part in it.
+
+A whole series of snapshots needs no merge per snapshot: :func:`fold_snapshots`
+brings each key's rows together once and carries the open version along.
 """
 
 from __future__ import annotations
@@ -131,6 +134,13 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, load_ts: dt.datetime
     :func:`require_valid_snapshot`); ``load_ts`` must be later than every
     time in the history.
     """
+    closed = history.filter(~is_open()).select(*HISTORY_COLUMNS)
+    return closed.unionByName(merged_versions(history, snapshot, load_ts, null_safe))
+
+
+def merged_versions(history: DataFrame, snapshot: DataFrame, load_ts: dt.datetime,
+                    null_safe: bool = False) -> DataFrame:
+    """The versions that a merge closes and those open after it, without the ones closed before."""
     t = ntz(load_ts)
     closed_at = ntz(load_ts - dt.timedelta(seconds=1))
     o = open_versions(history).alias("o")
@@ -152,9 +162,54 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, load_ts: dt.datetime
         t.alias("effective_from"), open_end().alias("effective_to"),
         F.lit(0).cast("int").alias("deleted_flg"))
     versions = F.array(F.when(in_o, old_version), F.when(in_s & (~in_o | changed), new_version))
-    merged = joined.select(F.inline(F.filter(versions, lambda v: v.isNotNull())))
-    closed = history.filter(~is_open()).select(*HISTORY_COLUMNS)
-    return closed.unionByName(merged.select(*HISTORY_COLUMNS))
+    return joined.select(F.inline(F.filter(versions, lambda v: v.isNotNull()))).select(*HISTORY_COLUMNS)
+
+
+def fold_snapshots(snapshots: DataFrame, load_times: list[dt.datetime], null_safe: bool = False) -> DataFrame:
+    """The history after merging a series of full snapshots into an empty one, in one pass.
+
+    ``snapshots`` holds the rows of all of them with ``load_no``, the number of
+    the row's snapshot in ``load_times`` (ascending, from 0).  Keys must be
+    unique and not NULL within a snapshot.  A key has at most one row per
+    snapshot, so its rows fit one array; walking along it, a row either
+    confirms the open version, or closes it and opens the next.
+    """
+    row = F.struct("load_no", *TERMINAL_TRACKED)
+    per_key = snapshots.groupBy(KEY).agg(F.sort_array(F.collect_list(row)).alias("rows"))
+
+    def version(x: Column, last: Column, gone: Column) -> Column:
+        """A version: its first and last snapshot, whether its key then vanished, and the tracked values."""
+        return F.struct(x["load_no"].alias("load_no"), last.alias("last"), gone.alias("gone"), *(x[c].alias(c) for c in TERMINAL_TRACKED))
+
+    def step(done: Column, x: Column) -> Column:
+        current = F.element_at(done, -1)
+        follows = x["load_no"] == current["last"] + 1
+        changed = F.lit(False)
+        for c in TERMINAL_TRACKED:
+            changed = changed | differs(current[c], x[c], null_safe)
+        earlier = F.slice(done, F.lit(1), F.size(done) - 1)
+        confirmed = F.array(version(current, x["load_no"], F.lit(False)))
+        opened = F.array(version(current, current["last"], ~follows), version(x, x["load_no"], F.lit(False)))
+        return F.concat(earlier, F.when(follows & ~changed, confirmed).otherwise(opened))
+
+    first = F.array(version(F.get("rows", F.lit(0)), F.get("rows", F.lit(0))["load_no"], F.lit(False)))
+    ended = lambda done: F.transform(done, lambda v, i: version(v, v["last"], v["gone"] | (i == F.size(done) - 1)))
+    versions = F.aggregate(F.slice("rows", F.lit(2), F.size("rows")), first, step, ended)
+    loads = F.array(*map(ntz, load_times))
+    begin, end = F.get(loads, F.col("load_no")), F.get(loads, F.col("last") + 1)
+    return per_key.select(KEY, F.inline(versions)).select(
+        version_id(F.col(KEY), begin).alias("id"), KEY, *TERMINAL_TRACKED, begin.alias("effective_from"),
+        F.coalesce(end - F.expr("interval 1 second"), open_end()).alias("effective_to"),
+        (F.col("gone") & end.isNotNull()).cast("int").alias("deleted_flg"))
+
+
+def after_merge(history: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """A later history as it was just after the merge at ``load_ts``."""
+    t = ntz(load_ts)
+    still_open = F.col("effective_to") >= t
+    return history.filter(F.col("effective_from") <= t).withColumns({
+        "effective_to": F.when(still_open, open_end()).otherwise(F.col("effective_to")),
+        "deleted_flg": F.when(still_open, F.lit(0)).otherwise(F.col("deleted_flg"))}).select(*HISTORY_COLUMNS)
 
 
 def change_log(history: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Terminal history built from the daily snapshots, one merge per batch date.
+"""Terminal history built from all daily snapshots in one pass.
 
-Each merge reads the previous committed history snapshot and that day's
-terminal rows, and writes the whole new history as a new snapshot.  Writing
-every day's result cuts the lineage, so a lost executor recomputes at most
-one merge, and every day's history stays readable (``as of`` a batch).
+Every version is written once.  Each batch date gets a commit of its own; the
+history as it was after that date's merge is read from the same files, by
+leaving out later versions and reopening those closed later.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions import batch_date_of, day_start
-from fraudmart.operators import conform, scd2
-from fraudmart.plans.warehouse import VersionedTable, shared_folder
-from fraudmart.schemas import TERMINAL_HISTORY
+from fraudmart.operators import scd2
+from fraudmart.plans.warehouse import VersionedTable, file_states, shared_folder
+from fraudmart.schemas import TERMINAL_HISTORY, TERMINAL_TRACKED
 from fraudmart.sources.tables import Inputs
 
 # Built histories of this process, by application, input folder, null-safe and the snapshots merged.
@@ -25,11 +24,8 @@ _BUILT: dict[tuple, dict[dt.date, str]] = {}
 
 def _built_key(src: Inputs, null_safe: bool) -> tuple:
     """Changes when a snapshot arrives, goes or is sent anew, so an outdated history is never reused."""
-    rows = (src.terminal_feed.groupBy("file_name")
-            .agg(F.count("*").alias("n"), F.sum(F.xxhash64(*src.terminal_feed.columns).cast("decimal(38,0)")).alias("h"))
-            .collect())
     return (src.spark.sparkContext.applicationId, src.folder, src.terminal_table, null_safe,
-            tuple(sorted((r.file_name, r.n, r.h) for r in rows)))
+            file_states(src.spark, src.path(src.terminal_table)))
 
 
 def snapshot_key_check(terminal_feed: DataFrame) -> DataFrame:
@@ -68,7 +64,8 @@ def build_history(spark: SparkSession, terminal_feed: DataFrame, store: Versione
     """Merge every snapshot (up to / before a date) in calendar order into ``store``.
 
     All snapshots are checked for NULL or repeated keys in one pass before
-    anything is written.  Returns the final history (empty if no snapshot).
+    anything is written.  Returns the final history (empty if no snapshot);
+    :func:`history_after` gives that of any earlier date.
     """
     days = snapshot_dates(terminal_feed, up_to, before)
     if not days:
@@ -80,13 +77,26 @@ def build_history(spark: SparkSession, terminal_feed: DataFrame, store: Versione
         detail = ", ".join(f"{r.file_name}: {r.null_keys} NULL, {r.repeated_keys} repeated"
                            for r in bad)
         raise scd2.SnapshotKeyError(f"terminal snapshots with bad keys: {detail}")
-    history = scd2.empty_history(spark)
-    for day, name in days:
-        snapshot = conform.terminal_snapshot(terminal_feed.filter(F.col("file_name") == name))
-        merged = scd2.merge_snapshot(history, snapshot, day_start(day), null_safe=null_safe)
-        path = store.write(merged, day)
-        history = store.read([path])
-    return history
+    load_no = F.array_position(F.array(*map(F.lit, names)), F.col("file_name")).cast("int") - 1
+    rows = terminal_feed.filter(F.col("file_name").isin(names)).select(scd2.KEY, *TERMINAL_TRACKED, load_no.alias("load_no"))
+    path = store.write(scd2.fold_snapshots(rows, [day_start(d) for d, _ in days], null_safe), days[-1][0])
+    for day, _ in days[:-1]:
+        store.commit(path, day)
+    return store.read([path])
+
+
+def history_after(store: VersionedTable, day: dt.date) -> DataFrame:
+    """The history after the last merge on or before ``day``, as :func:`build_history` stored it."""
+    merged = {dt.date.fromisoformat(c["part"]): c["path"] for c in store.commits()}
+    return _cut(store.spark, merged, day)
+
+
+def _cut(spark: SparkSession, merged: dict[dt.date, str], day: dt.date | None) -> DataFrame:
+    days = [d for d in merged if day is None or d <= day]
+    if not days:
+        return scd2.empty_history(spark)
+    history = spark.read.schema(TERMINAL_HISTORY).parquet(merged[max(days)])
+    return history if max(days) == max(merged) else scd2.after_merge(history, day_start(max(days)))
 
 
 def remember(src: Inputs, store: VersionedTable, null_safe: bool = False) -> None:
@@ -98,9 +108,8 @@ def history_for(src: Inputs, up_to: dt.date | None = None, before: dt.date | Non
                 null_safe: bool = False) -> DataFrame:
     """Terminal history of an input folder after the merges up to (or before) a date.
 
-    All snapshots are merged once per process and input folder; every merged
-    date's history stays written under the shared checkpoint folder, so any
-    cut-off date is answered by the snapshot of the last merge on or before it.
+    All snapshots are merged once per process and input folder, and again only
+    if the folder's files change.
     """
     spark = src.spark
     cut = (before - dt.timedelta(days=1)) if before is not None else up_to
@@ -117,10 +126,6 @@ def history_for(src: Inputs, up_to: dt.date | None = None, before: dt.date | Non
             store = VersionedTable(spark, shared_folder(spark, "terminal-history"),
                                    TERMINAL_HISTORY)
             build_history(spark, src.terminal_feed, store, up_to=cut, null_safe=null_safe)
-            return store.read(store.commits()[-1:] and [store.commits()[-1]["path"]])
+            return history_after(store, cut)
         remember(src, store, null_safe)
-    paths = _BUILT[key]
-    days = [d for d in paths if cut is None or d <= cut]
-    if not days:
-        return scd2.empty_history(spark)
-    return spark.read.schema(TERMINAL_HISTORY).parquet(paths[max(days)])
+    return _cut(spark, _BUILT[key], cut)

@@ -77,10 +77,15 @@ class VersionedTable:
         part_s = str(part)
         path = f"{self.root}/part={part_s}/v={write_id}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
-        record = {"part": part_s, "path": path, "write_id": write_id}
-        write_record(self.spark, f"{self._commits_dir()}/{write_id}.json", record)
+        self.commit(path, part)
         return path
 
+    def commit(self, path: str, part: str | dt.date = WHOLE) -> None:
+        """Make the files under ``path`` the live version of ``part``."""
+        write_id = new_write_id()
+        record = {"part": str(part), "path": path, "write_id": write_id}
+        write_record(self.spark, f"{self._commits_dir()}/{write_id}.json", record)
+
     def commits(self) -> list[dict]:
         """Latest commit per partition, ordered by partition (one record per partition)."""
         latest: dict[str, dict] = {}
@@ -108,6 +113,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def file_states(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and time of change of every file under a path; no file is opened."""
+    fs, p = _fs(spark, path)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def write_record(spark: SparkSession, path: str, record: dict) -> None:
     """Write one small JSON record atomically: to a hidden name, then rename."""
     text = json.dumps(record, default=str)

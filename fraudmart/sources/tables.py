@@ -23,8 +23,12 @@ INPUT_TABLES = [
 ]
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 @dataclass(frozen=True)
@@ -35,6 +39,9 @@ class Inputs:
     folder: str
     terminal_table: str = "terminal_feed"
 
+    def path(self, name: str) -> str:
+        return table_path(self.folder, name)
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,6 +129,33 @@ def test_history_build_equals_python_merge(spark, sf0001, scratch):
     assert ids == built.count()
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_one_pass_equals_a_merge_per_snapshot(spark, null_safe):
+    """Made-up terminals that come, go and change, also to and from NULL."""
+    draw = random.Random(7)
+    times = [T1 + dt.timedelta(days=d) for d in (0, 1, 3, 4, 8, 9)]
+    snapshots = [(t, [(f"t{k}", draw.choice(["ATM", "POS"]), draw.choice(["X", "Y", None]), draw.choice(["a", None]))
+                      for k in range(60) if draw.random() < 0.8]) for t in times]
+    snapshots[3] = (times[3], [])
+    rows = [(*row, i) for i, (_, found) in enumerate(snapshots) for row in found]
+    folded = scd2.fold_snapshots(spark.createDataFrame(rows, f"{SNAP}, load_no int"), times, null_safe)
+    history, folded = scd2.empty_history(spark), spark.createDataFrame(folded.collect(), TERMINAL_HISTORY)
+    for t, found in snapshots:
+        history = spark.createDataFrame(scd2.merge_snapshot(history, snap(spark, found), t, null_safe).collect(), TERMINAL_HISTORY)
+        assert versions(scd2.after_merge(folded, t)) == versions(history)
+    assert sorted(map(str, folded.collect())) == sorted(map(str, history.collect()))
+
+
+def test_history_of_an_earlier_date(spark, sf0001, scratch):
+    feed = spark.read.parquet(f"{sf0001}/terminal_feed.parquet")
+    store = VersionedTable(spark, f"{scratch}/all", TERMINAL_HISTORY)
+    hist.build_history(spark, feed, store)
+    day = hist.snapshot_dates(feed)[4][0]
+    early = hist.build_history(spark, feed, VersionedTable(spark, f"{scratch}/early", TERMINAL_HISTORY), up_to=day)
+    assert versions(hist.history_after(store, day)) == versions(early)
+    assert hist.history_after(store, dt.date(2020, 1, 1)).isEmpty()
+
+
 def test_as_of_load_time_equals_snapshot(spark, sf0001):
     at = terminals.terminal_as_of(spark, sf0001)
     src_day = hist.snapshot_dates(spark.read.parquet(f"{sf0001}/terminal_feed.parquet"))[-1]
