@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from fraudmart.schemas import OPEN_END
 
-# A feed amount is a plain decimal once every ',' became '.': optional sign,
-# digits with an optional fraction, no spaces, no exponent.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# A feed amount is a number once every ',' became '.': optional sign, digits
+# with at most one point, optional exponent; spaces around it do not matter.
+AMOUNT_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 # A feed time is exactly 'yyyy-MM-dd HH:mm:ss', without zone.
 TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 # The DDMMYYYY date sits after the last underscore, before the extension.
@@ -43,16 +43,13 @@ def feed_kind_of(file_name: str | Column) -> Column:
 
 
 def amount_text_is_valid(amount: str | Column) -> Column:
-    """True when a raw amount becomes a DECIMAL(10,2): a plain number after
-    ',' -> '.', with at most eight digits before the point."""
-    text = F.translate(col_(amount), ",", ".")
-    return (F.coalesce(text.rlike(AMOUNT_PATTERN), F.lit(False))
-            & text.try_cast("decimal(10,2)").isNotNull())
+    """True when :func:`to_amount` gives an amount."""
+    return to_amount(amount).isNotNull()
 
 
 def to_amount(amount: str | Column) -> Column:
     """Feed amount text as DECIMAL(10,2); ',' and '.' both mark decimals,
-    extra decimals round half up, anything else gives NULL."""
+    extra decimals round half up, anything else or too large gives NULL."""
     text = F.translate(col_(amount), ",", ".")
     return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("decimal(10,2)")) \
         .cast("decimal(10,2)")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions import feed_file_name
 from fraudmart.operators import conform, rules, scd2
-from fraudmart.plans.daily import replay
+from fraudmart.plans.daily import IncompleteBatchError, replay
 from fraudmart.plans.warehouse import Warehouse, shared_folder
 from fraudmart.schemas import EVENT_CITY
 from fraudmart.sources.tables import Inputs, read_table
@@ -60,7 +60,9 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
 def terminal_snapshot_correction(spark: SparkSession, folder: str, day: dt.date | str = "2023-04-28") -> DataFrame:
     """Process all days with the early terminal snapshots, then correct one day's by its final one."""
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
+    final = read_table(spark, folder, "terminal_feed").filter(F.col("file_name") == feed_file_name("terminals", day))
+    if final.isEmpty():
+        raise IncompleteBatchError(f"no corrected terminal snapshot of {day}")
     wh = Warehouse(spark, shared_folder(spark, "warehouse-correction"))
     replay(Inputs(spark, folder, terminal_table="terminal_early_feed"), wh)
-    final = read_table(spark, folder, "terminal_feed").filter(F.col("file_name") == feed_file_name("terminals", day))
     return correct_snapshot(wh, day, conform.terminal_snapshot(final))

@@ -23,7 +23,7 @@ WITH feed_files AS (
            CASE WHEN regexp_full_match(transaction_date,
                     '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
                 THEN try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') END AS trans_date,
-           CASE WHEN regexp_full_match(replace(amount, ',', '.'), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+           CASE WHEN regexp_full_match(replace(amount, ',', '.'), ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
                 THEN TRY_CAST(replace(amount, ',', '.') AS DECIMAL(10,2)) END AS amt,
            card_num, oper_type, oper_result, terminal, file_name,
            CAST(try_strptime(NULLIF(regexp_extract(file_name, '_([0-9]{8})[.][^._/]*$', 1), ''),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudmart.functions import batch_date_of
-from fraudmart.plans import activity, common, daily, rules, terminals
+from fraudmart.plans import activity, common, corrections, daily, rules, terminals
 from fraudmart.plans.warehouse import Warehouse
 
 FEEDS = ("transaction_feed", "blacklist_feed", "terminal_feed")
@@ -59,3 +59,19 @@ def test_missing_feed_leaves_no_file(spark, growing, tmp_path):
     with pytest.raises(daily.IncompleteBatchError, match="terminals"):
         daily.daily_fraud_batch(spark, folder, "2023-04-27", str(tmp_path / "warehouse"))
     assert not (tmp_path / "warehouse").exists() and not Warehouse(spark, str(tmp_path / "warehouse")).ledger.entries()
+
+
+def test_replay_follows_replaced_transactions(spark, growing):
+    folder, _ = growing
+    assert daily.fraud_history_replay(spark, folder).where("event_type = 'account'").count() > 0
+    feed = spark.read.parquet(f"{folder}/transaction_feed.parquet")
+    days = spark.createDataFrame(feed.select("file_name").distinct().collect()).selectExpr(
+        "'000000000001' as transaction_id", "'2023-04-25 00:00:00' as transaction_date", "'1' as amount", "'unknown card' as card_num",
+        "'PAYMENT' as oper_type", "'SUCCESS' as oper_result", "'P1' as terminal", "file_name")
+    days.write.mode("overwrite").parquet(f"{folder}/transaction_feed.parquet")
+    assert daily.fraud_history_replay(spark, folder).count() == 0
+
+
+def test_missing_correction_is_an_error(spark, growing):
+    with pytest.raises(daily.IncompleteBatchError):
+        corrections.terminal_snapshot_correction(spark, growing[0], "2023-05-01")
