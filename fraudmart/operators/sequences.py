@@ -8,8 +8,9 @@ handling splits joins, not window partitions, so the split is done here:
 
 1. Keys with at least ``hot_rows`` rows are found by a partial aggregation;
    only those keys (a bounded list) reach the driver.
-2. Rows of hot keys are cut into time chunks of ``chunk_seconds``; other keys
-   stay in one chunk.  Windows run per ``(key, chunk)``.
+2. If there are any, the input is written once, and all else reads that copy.
+   Rows of other keys take a plain window.  Rows of hot keys are cut into time
+   chunks of ``chunk_seconds``, and windows run per ``(key, chunk)``.
 3. A chunk's first rows miss their predecessors in earlier chunks.  The first
    and last ``k`` rows of every hot chunk form a boundary table (at most
    ``2k`` rows per chunk); lags computed over it are exact for chunk heads and
@@ -23,12 +24,14 @@ ascending with NULLs first; NULL keys form one group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions import epoch_seconds
+from fraudmart.plans.storage import stored
 
 CHUNK = "__seq_chunk"
 POS = "__seq_pos"
@@ -92,11 +95,16 @@ _resolve = resolve_hot_keys
 
 def _chunked(df: DataFrame, seq: Sequencing) -> DataFrame:
     secs = epoch_seconds(seq.time_col)
-    chunk = F.when(_is_hot(seq), F.coalesce(F.floor(secs / F.lit(seq.chunk_seconds)),
-                                            F.lit(LONG_MIN))).otherwise(F.lit(0))
+    chunk = F.coalesce(F.floor(secs / F.lit(seq.chunk_seconds)), F.lit(LONG_MIN))
     return df.withColumn(CHUNK, chunk.cast("long"))
 
 
+def _by_heat(df: DataFrame, seq: Sequencing) -> tuple[DataFrame, DataFrame]:
+    """The rows of hot keys and those of all others, from one written copy of ``df``."""
+    kept = stored(df, "sequences")
+    return kept.filter(_is_hot(seq)), kept.filter(~_is_hot(seq))
+
+
 def _order_cols(seq: Sequencing) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in seq.order]
 
@@ -112,18 +120,24 @@ def with_lags(df: DataFrame, seq: Sequencing, lags: dict[str, tuple[str, int]])
     would; a missing predecessor gives NULL.
     """
     seq = _resolve(df, seq)
-    depth = max(n for _, n in lags.values())
-    data = _chunked(df, seq)
-    w = Window.partitionBy(seq.key, CHUNK).orderBy(*_order_cols(seq))
-    data = data.withColumns({name: F.lag(c, n).over(w) for name, (c, n) in lags.items()})
+    lagged = lambda rows, w: rows.withColumns({name: F.lag(c, n).over(w) for name, (c, n) in lags.items()})
+    whole = Window.partitionBy(seq.key).orderBy(*_order_cols(seq))
     if not seq.hot_keys:
-        return data.drop(CHUNK)
+        return lagged(df, whole)
+    hot, others = _by_heat(df, seq)
+    return lagged(others, whole).unionByName(_stitched_lags(hot, seq, lags, lagged))
 
+
+def _stitched_lags(df: DataFrame, seq: Sequencing, lags: dict[str, tuple[str, int]],
+                   lagged: Callable[[DataFrame, Window], DataFrame]) -> DataFrame:
+    """Lags of hot keys: within each chunk, then over the rows at the chunks' edges."""
+    depth = max(n for _, n in lags.values())
+    w = Window.partitionBy(seq.key, CHUNK).orderBy(*_order_cols(seq))
+    data = lagged(_chunked(df, seq), w)
     w_all = Window.partitionBy(seq.key, CHUNK)
     data = data.withColumns({POS: F.row_number().over(w), COUNT: F.count(F.lit(1)).over(w_all)})
     sources = sorted({c for c, _ in lags.values()})
-    boundary = (data.filter(_is_hot(seq) & ((F.col(POS) <= depth)
-                                           | (F.col(POS) > F.col(COUNT) - depth)))
+    boundary = (data.filter((F.col(POS) <= depth) | (F.col(POS) > F.col(COUNT) - depth))
                 .select(seq.key, CHUNK, POS, *[c for c in seq.order if c not in sources],
                         *sources))
     w_edge = Window.partitionBy(seq.key).orderBy(F.col(CHUNK), *_order_cols(seq))
@@ -150,25 +164,21 @@ def with_running_counts(df: DataFrame, seq: Sequencing, counters: dict[str, Colu
     the 1-based position in the sequence.
     """
     seq = _resolve(df, seq)
-    data = _chunked(df, seq).withColumns(
-        {f"__seq_c_{name}": F.when(cond, 1).otherwise(0) for name, cond in counters.items()})
-    w = (Window.partitionBy(seq.key, CHUNK).orderBy(*_order_cols(seq))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    data = data.withColumns({name: F.sum(f"__seq_c_{name}").over(w).cast("long")
-                             for name in counters})
+    numbered = lambda rows, keys: rows.withColumns({
+        name: F.sum(F.when(cond, 1).otherwise(0)).over(
+            Window.partitionBy(*keys).orderBy(*_order_cols(seq)).rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long")
+        for name, cond in counters.items()})
     if not seq.hot_keys:
-        return data.drop(CHUNK, *[f"__seq_c_{n}" for n in counters])
-
-    totals = (data.filter(_is_hot(seq)).groupBy(seq.key, CHUNK)
-              .agg(*[F.sum(f"__seq_c_{n}").alias(f"__seq_t_{n}") for n in counters]))
+        return numbered(df, [seq.key])
+    hot, others = _by_heat(df, seq)
+    data = numbered(_chunked(hot, seq), [seq.key, CHUNK])
+    totals = data.groupBy(seq.key, CHUNK).agg(*[F.max(n).alias(f"__seq_t_{n}") for n in counters])
     w_prev = (Window.partitionBy(seq.key).orderBy(CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(seq.key, CHUNK, *[
         F.coalesce(F.sum(f"__seq_t_{n}").over(w_prev), F.lit(0)).cast("long").alias(f"__seq_o_{n}")
         for n in counters])
     d, o = data.alias("d"), offsets.alias("o")
-    joined = d.join(o, _key_eq(d, o, seq.key) & (d[CHUNK] == o[CHUNK]), "left")
-    return joined.select(
-        *[d[c] for c in data.columns
-          if c not in counters and c != CHUNK and not c.startswith("__seq_c_")],
-        *[(d[n] + F.coalesce(o[f"__seq_o_{n}"], F.lit(0))).alias(n) for n in counters])
+    joined = d.join(o, _key_eq(d, o, seq.key) & (d[CHUNK] == o[CHUNK]))
+    return numbered(others, [seq.key]).unionByName(joined.select(
+        *[d[c] for c in df.columns], *[(d[n] + o[f"__seq_o_{n}"]).alias(n) for n in counters]))

@@ -192,20 +192,15 @@ def reject_streaks(spark: SparkSession, folder: str, day=None,
     seq = resolve_hot_keys(tx, seq or rules.guess_sequencing())
     is_reject = F.coalesce(F.col("oper_result") == RESULT_REJECT, F.lit(False))
     pos = with_running_counts(tx, seq, {"_pos": F.lit(True), "_rej": is_reject})
-    runs = (pos.filter(is_reject)
-            .groupBy("card_num", (F.col("_pos") - F.col("_rej")).alias("_run"))
-            .agg(F.min_by("trans_date", "_pos").alias("first_time"),
-                 F.max_by("trans_date", "_pos").alias("last_time"),
-                 F.count(F.lit(1)).alias("rejects"),
-                 F.max("_pos").alias("_last"))
-            .filter(F.col("rejects") >= 3))
-    succ = (pos.filter(F.col("oper_result") == RESULT_SUCCESS)
-            .select(F.col("card_num").alias("_card"), F.col("_pos").alias("_spos"),
-                    F.lit(True).alias("_succ")))
-    joined = runs.join(succ, F.col("card_num").eqNullSafe(F.col("_card"))
-                       & (F.col("_spos") == F.col("_last") + 1), "left")
-    return joined.select("card_num", "first_time", "last_time", "rejects",
-                         F.coalesce("_succ", F.lit(False)).alias("ended_by_success"))
+    # As many rows other than rejections stand before each of a run's rejections as before the row that ends it.
+    run = F.col("_pos") - F.col("_rej") - F.when(is_reject, 0).otherwise(1)
+    rejected = lambda c: F.when(is_reject, F.col(c))
+    return (pos.groupBy("card_num", run.alias("_run"))
+            .agg(F.min_by("trans_date", rejected("_pos")).alias("first_time"),
+                 F.max_by("trans_date", rejected("_pos")).alias("last_time"),
+                 F.count(rejected("_pos")).alias("rejects"),
+                 F.coalesce(F.bool_or(F.col("oper_result") == RESULT_SUCCESS), F.lit(False)).alias("ended_by_success"))
+            .filter(F.col("rejects") >= 3).drop("_run"))
 
 
 # --------------------------------------------------------------------------- city

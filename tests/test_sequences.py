@@ -73,3 +73,10 @@ def test_sessions_do_not_depend_on_the_split(spark, sf0001):
                        hot_rows=20, chunk_seconds=900)
     assert normalized(activity.card_sessions(spark, sf0001, seq=split).collect()) == \
         normalized(activity.card_sessions(spark, sf0001).collect())
+
+
+def test_busy_card_needs_no_further_scan_of_the_input(spark, sf0001):
+    """Two passes read the feed: the search for busy cards and the written copy."""
+    split = Sequencing(key="card_num", order=("trans_date",), time_col="trans_date", hot_rows=20, chunk_seconds=900)
+    sessions = activity.card_sessions(spark, sf0001, seq=split)
+    assert sessions.inputFiles() and not any("transaction_feed" in f for f in sessions.inputFiles())
