@@ -26,9 +26,8 @@ def correct_snapshot(wh: Warehouse, day: dt.date, snapshot: DataFrame) -> DataFr
     redo = [e for e in wh.ledger.entries() if e.batch_date >= day]
     if not redo or redo[0].batch_date != day:
         raise ValueError(f"{day} has not been processed")
-    history = wh.history_after(day - dt.timedelta(days=1))
-    if history is None:
-        history = scd2.empty_history(wh.spark)
+    earlier = [e.paths["terminal_history"] for e in wh.ledger.entries() if e.batch_date < day]
+    history = wh.terminal_history.after(earlier) if earlier else scd2.empty_history(wh.spark)
     after = []
     for entry in redo:
         paths = dict(entry.paths)
@@ -36,8 +35,9 @@ def correct_snapshot(wh: Warehouse, day: dt.date, snapshot: DataFrame) -> DataFr
             paths["terminal_snapshots"] = wh.terminal_snapshots.write(snapshot, day)
         current = wh.terminal_snapshots.read([paths["terminal_snapshots"]])
         paths["terminal_history"] = wh.terminal_history.write(
-            scd2.merge_snapshot(history, current, entry.load_ts), entry.batch_date)
-        history = wh.terminal_history.read([paths["terminal_history"]])
+            scd2.merged_versions(history, current, entry.load_ts), entry.batch_date)
+        earlier.append(paths["terminal_history"])
+        history = wh.terminal_history.after(earlier)
         tx, clients, accounts, cards = (getattr(wh, name).read([paths[name]])
                                         for name in ("transactions", "clients", "accounts", "cards"))
         city = rules.city_fraud(tx, history, clients, accounts, cards, entry.report_ts)

@@ -29,6 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fraudmart.operators import scd2
+
 WHOLE = "all"
 
 
@@ -76,10 +78,13 @@ class VersionedTable:
         write_id = new_write_id()
         part_s = str(part)
         path = f"{self.root}/part={part_s}/v={write_id}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
+        self._save(df.select(*[f.name for f in self.schema.fields]), path)
         self.commit(path, part)
         return path
 
+    def _save(self, df: DataFrame, path: str) -> None:
+        df.write.mode("errorifexists").parquet(path)
+
     def commit(self, path: str, part: str | dt.date = WHOLE) -> None:
         """Make the files under ``path`` the live version of ``part``."""
         write_id = new_write_id()
@@ -101,6 +106,27 @@ class VersionedTable:
         return read_paths(self.spark, paths, self.schema)
 
 
+@dataclass(frozen=True)
+class HistoryTable(VersionedTable):
+    """Type-2 versions by batch date: those the date's merge closed, and those open after it.
+
+    Closed versions are written once, on the date that closed them, so a day's
+    write does not grow with the age of the history.
+    """
+
+    def _save(self, df: DataFrame, path: str) -> None:
+        df.withColumn("is_open", scd2.is_open()).write.mode("errorifexists").partitionBy("is_open").parquet(path)
+
+    def after(self, paths: list[str]) -> DataFrame:
+        """The whole history after the last of the given dates' merges; open versions of earlier dates are not read."""
+        schema = T.StructType([*self.schema.fields, T.StructField("is_open", T.BooleanType())])
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        history = reader.parquet(paths[-1])
+        if len(paths) > 1:
+            history = history.unionByName(reader.parquet(*paths[:-1]).filter("not is_open"))
+        return history.select(*self.schema.fieldNames())
+
+
 def read_paths(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
@@ -212,8 +238,8 @@ class Warehouse:
         self.blacklist = VersionedTable(spark, f"{self.root}/blacklist", S.BLACKLIST)
         self.terminal_snapshots = VersionedTable(spark, f"{self.root}/terminal_snapshots",
                                                  S.TERMINAL_SNAPSHOT)
-        self.terminal_history = VersionedTable(spark, f"{self.root}/terminal_history",
-                                               S.TERMINAL_HISTORY)
+        self.terminal_history = HistoryTable(spark, f"{self.root}/terminal_history",
+                                             S.TERMINAL_HISTORY)
         self.fraud_report = VersionedTable(spark, f"{self.root}/fraud_report", S.STORED_REPORT)
         self.quarantine_amounts = VersionedTable(
             spark, f"{self.root}/quarantine_amounts",
@@ -231,9 +257,9 @@ class Warehouse:
         return self.fraud_report.read(paths)
 
     def history_after(self, batch_date: dt.date | None = None) -> DataFrame | None:
-        """Terminal history committed by the latest ledger entry up to ``batch_date``."""
+        """Terminal history committed by the ledger entries up to ``batch_date``."""
         entries = [e for e in self.ledger.entries()
                    if batch_date is None or e.batch_date <= batch_date]
         if not entries:
             return None
-        return self.terminal_history.read([entries[-1].paths["terminal_history"]])
+        return self.terminal_history.after([e.paths["terminal_history"] for e in entries])

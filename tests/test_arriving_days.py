@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fraudmart.functions import batch_date_of
 from fraudmart.plans import activity, common, corrections, daily, rules, terminals
 from fraudmart.plans.warehouse import Warehouse
+from fraudmart.schemas import OPEN_END
 
 FEEDS = ("transaction_feed", "blacklist_feed", "terminal_feed")
 
@@ -72,6 +73,21 @@ def test_replay_follows_replaced_transactions(spark, growing):
     assert daily.fraud_history_replay(spark, folder).count() == 0
 
 
+def test_a_day_writes_only_what_it_closed_and_what_is_open(spark, growing):
+    folder, add = growing
+    add("2023-04-27", "2023-04-28")
+    wh = Warehouse(spark, f"{folder}/warehouse")
+    daily.replay(common.inputs(spark, folder), wh)
+    for day in (26, 28):
+        built = terminals.terminal_history_build(spark, folder, up_to=f"2023-04-{day}")
+        assert sorted(map(str, wh.history_after(dt.date(2023, 4, day)).collect())) == sorted(map(str, built.collect()))
+    written = wh.terminal_history.read([wh.ledger.entries()[-1].paths["terminal_history"]])
+    assert {r.effective_to for r in written.collect()} <= {OPEN_END, dt.datetime(2023, 4, 27, 23, 59, 59)}
+    alone = daily.daily_fraud_batch(spark, folder, "2023-04-28", f"{folder}/alone")
+    assert sorted(map(str, alone.collect())) == sorted(map(str, wh.committed_report().where("batch_date = '2023-04-28'").collect()))
+    assert sorted(map(str, Warehouse(spark, f"{folder}/alone").history_after().collect())) == sorted(map(str, wh.history_after().collect()))
+
+
 def test_missing_correction_is_an_error(spark, growing):
     with pytest.raises(daily.IncompleteBatchError):
         corrections.terminal_snapshot_correction(spark, growing[0], "2023-05-01")
