@@ -3,14 +3,18 @@
 The bank's source system delivers three extracts (``client_extract``,
 ``account_extract``, ``card_extract``); the daily feeds arrive as
 ``transaction_feed``, ``blacklist_feed`` and ``terminal_feed``, each row
-carrying the ``file_name`` it came in.  Readers only declare scans: column
+carrying the ``file_name`` it came in.  Feeds that grow for long are best kept
+in partitions by ``file_name``: a day then reads its own folder only, and the
+dates that have arrived are known from the listing.  Readers only declare scans: column
 pruning and filter push-down reach the Parquet files through Catalyst.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +35,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def file_names_of(feed: DataFrame) -> DataFrame:
+    """Distinct ``file_name`` values of a feed.
+
+    A feed kept in partitions by ``file_name`` has them in its folders' names,
+    so no file is opened; another one is scanned for that column.
+    """
+    folders = [re.search(r"/file_name=([^/]+)/", path) for path in feed.inputFiles()]
+    if not folders or not all(folders):
+        return feed.select("file_name").distinct()
+    return feed.sparkSession.createDataFrame(sorted({(unquote(f[1]),) for f in folders}), "file_name string")
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Lazy handles on the input tables of one folder."""
@@ -71,9 +87,8 @@ class Inputs:
 
     def file_names(self) -> DataFrame:
         """Distinct ``file_name`` values of the three feeds."""
-        return (self.transaction_feed.select("file_name")
-                .unionByName(self.blacklist_feed.select("file_name"))
-                .unionByName(self.terminal_feed.select("file_name")).distinct())
+        return (file_names_of(self.transaction_feed).unionByName(file_names_of(self.blacklist_feed))
+                .unionByName(file_names_of(self.terminal_feed)).distinct())
 
     def feed(self, kind: str) -> DataFrame:
         return {"transactions": self.transaction_feed, "blacklist": self.blacklist_feed,

@@ -8,6 +8,7 @@ import pytest
 
 from fraudmart.operators import scd2
 from fraudmart.plans import daily, rules, terminals
+from fraudmart.plans.common import inputs, latest_complete_date
 from fraudmart.schemas import OPEN_END, TERMINAL_HISTORY
 
 NIGHT = dt.datetime(2023, 5, 2)
@@ -54,6 +55,15 @@ def test_city_rule_by_the_version_of_the_time(spark, bank):
     assert found == [(dt.datetime(2023, 5, 2, 0, 10), "1111 222222", "city")]
 
 
+def test_dates_of_partitioned_feeds_come_from_the_listing(spark, bank):
+    src = inputs(spark, bank)
+    for name in ("transaction_feed", "blacklist_feed", "terminal_feed"):
+        src.table(name).write.partitionBy("file_name").parquet(f"{bank}/kept/{name}.parquet")
+    kept = inputs(spark, f"{bank}/kept")
+    assert sorted(kept.file_names().collect()) == sorted(src.file_names().collect()) and not kept.file_names().inputFiles()
+    assert latest_complete_date(kept) == NIGHT.date() and kept.feed_of_day("transactions", NIGHT.date()).count() == 4
+
+
 def test_change_log(spark, bank):
     assert [tuple(r) for r in terminals.terminal_change_log(spark, bank).collect()] == [("A", NIGHT, False, False, True, False, "Omsk", "Tver")]
 
