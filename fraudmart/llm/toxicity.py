@@ -86,7 +86,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, labelled: int = 20_000,
     Learns from up to ``labelled`` documents with ``labels.toxic``, a bounded
     sample, and the ``most_features`` words and beginnings of words that best
     tell them apart.  Every mention of a group in those documents counts
-    towards fairness; equal exchanges are summed up before they are collected.  NULL and empty texts have the score of a text without any of those words;
+    towards fairness; equal exchanges are summed up before they are collected.
+    NULL and empty texts have the score of a text without any of those words;
     repeated rows give a row each; without toxic examples all scores are 0.
     """
     spark, terms = docs.sparkSession, tuple(t.encode() for t in identity_terms)
