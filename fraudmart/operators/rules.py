@@ -23,13 +23,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions import expired, full_name, ntz, seconds_between
 from fraudmart.operators.sequences import Sequencing, with_lags
-from fraudmart.schemas import (EVENT_ACCOUNT, EVENT_CITY, EVENT_PASSPORT, EVENT_SUM,
-                               REPORT_COLUMNS, RESULT_REJECT, RESULT_SUCCESS)
+from fraudmart.schemas import EVENT_ACCOUNT, EVENT_CITY, EVENT_PASSPORT, EVENT_SUM, RESULT_REJECT, RESULT_SUCCESS
 
 CITY_WINDOW_SECONDS = 3600
 GUESS_WINDOW_SECONDS = 1200
@@ -72,45 +71,31 @@ def cards_of_clients(flagged: DataFrame, accounts: DataFrame, cards: DataFrame)
     return cards.select("card_num", "account_num").join(owned, "account_num")
 
 
-def with_owner(tx: DataFrame, cards: DataFrame, accounts: DataFrame,
-               clients: DataFrame) -> DataFrame:
-    """Left joins card -> account -> client; a missing link leaves NULL owner columns.
+def card_owners(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Each card with its account and the account's client; a missing link leaves NULLs.
 
-    Adds account_num, client_id (only when the client exists), passport_num,
-    fio and phone.  Dimension keys are unique, so no row is multiplied.
+    Columns: card_num, account_num, contract_end, client_id (only when the client
+    exists), passport_num, passport_valid_to, fio, phone.  Dimension keys are
+    unique, so there is one row per card.
     """
-    cl = clients.select("client_id", "passport_num", full_name().alias("fio"), "phone")
-    acc = accounts.select("account_num", F.col("client"))
-    out = (tx.join(cards.select("card_num", "account_num"), "card_num", "left")
-           .join(acc, "account_num", "left")
-           .join(cl, F.col("client") == F.col("client_id"), "left")
-           .drop("client"))
-    return out
-
-
-def earliest_rows_per_key(hits: DataFrame, key: str, ts: str, carry: list[str]) -> DataFrame:
-    """Rows at the earliest non-NULL ``ts`` of each non-NULL ``key``, ties and repeats kept.
-
-    Rows are first counted per ``(key, ts, carry)`` (a partial aggregation),
-    then the minimum per key is taken over those counts and the kept counts
-    are expanded back into rows.  For one batch day the counts hold at most
-    one row per second of the day per carried value, so the per-key window
-    sees a bounded number of rows however busy the key is.
-    """
-    valid = hits.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    counted = valid.groupBy(key, ts, *carry).agg(F.count(F.lit(1)).alias("_rows"))
-    first = F.min(ts).over(Window.partitionBy(key))
-    kept = counted.withColumn("_first", first).filter(F.col(ts) == F.col("_first"))
-    return (kept.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_rows").cast("int"))))
-            .drop("_rows", "_copy", "_first"))
+    cl = clients.select("client_id", "passport_num", "passport_valid_to", full_name().alias("fio"), "phone")
+    acc = accounts.select("account_num", F.col("valid_to").alias("contract_end"), "client")
+    return (cards.select("card_num", "account_num").join(acc, "account_num", "left")
+            .join(cl, F.col("client") == F.col("client_id"), "left")
+            .select("card_num", "account_num", "contract_end", "client_id", "passport_num", "passport_valid_to",
+                    "fio", "phone"))
+
+
+def with_owner(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """Rows with the owner of their card (see :func:`card_owners`); an unknown card leaves NULLs."""
+    return rows.join(owners, "card_num", "left")
 
 
-def to_report(df: DataFrame, event_type: str, report_ts: dt.datetime, *,
-              event_dt: str = "trans_date", passport: str = "passport_num") -> DataFrame:
-    """Shape hits into the six report columns with a rule tag and the report time."""
-    return df.select(F.col(event_dt).alias("event_dt"), F.col(passport).alias("passport"),
-                     F.col("fio"), F.col("phone"), F.lit(event_type).alias("event_type"),
-                     ntz(report_ts).alias("report_dt")).select(*REPORT_COLUMNS)
+def to_report(df: DataFrame, event_type: str | Column, report_ts: dt.datetime) -> DataFrame:
+    """Shape hits with their owners into the six report columns with a rule tag and the report time."""
+    tag = F.lit(event_type) if isinstance(event_type, str) else event_type
+    return df.select(F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"),
+                     "fio", "phone", tag.alias("event_type"), ntz(report_ts).alias("report_dt"))
 
 
 # --------------------------------------------------------------------------- passport
@@ -134,34 +119,70 @@ def invalid_owner_transactions(tx: DataFrame, clients: DataFrame, accounts: Data
                     F.col("passport_num").alias("passport"), "fio", "phone", "oper_result"))
 
 
-def passport_fraud(tx: DataFrame, clients: DataFrame, accounts: DataFrame, cards: DataFrame,
-                   blacklist: DataFrame, day: dt.date, report_ts: dt.datetime,
+# --------------------------------------------------------------------------- events and their report
+
+def first_uses(tx: DataFrame) -> DataFrame:
+    """Per card, the earliest time in ``tx`` and the number of its ``rows`` then.
+
+    A passport's earliest transaction is one of these, so the rules on owners
+    need one row per card instead of all transactions.
+    """
+    per_time = (tx.filter(F.col("card_num").isNotNull() & F.col("trans_date").isNotNull())
+                .groupBy("card_num", "trans_date").agg(F.count(F.lit(1)).alias("rows")))
+    first = per_time.groupBy("card_num").agg(F.min(F.struct("trans_date", "rows")).alias("first"))
+    return first.select("card_num", "first.trans_date", "first.rows")
+
+
+def report_events(uses: DataFrame, timed: list[DataFrame], owners: DataFrame, day: dt.date, report_ts: dt.datetime,
+                  blacklist: DataFrame | None = None, include_undated: bool = False) -> DataFrame:
+    """Report rows of one batch from its events on cards, in one join with the cards' owners.
+
+    ``uses`` are the cards' first uses.  They are reported as ``passport`` if
+    the owner's passport is invalid and as ``account`` if the contract has
+    ended, each at the earliest time of any card of the passport, with ties and
+    repeats; owners without a passport give no row.  ``timed`` are hits of
+    other rules (``card_num``, ``trans_date``, ``event_type``), reported one by one,
+    also without an owner.
+    """
+    events = uses.withColumn("event_type", F.lit(None).cast("string"))
+    for hits in timed:
+        events = events.unionByName(hits.select("card_num", "trans_date", F.lit(1).cast("long").alias("rows"), "event_type"))
+    owned = with_owner(events, owners)
+    listed = F.lit(False)
+    if blacklist is not None:
+        owned = owned.join(blacklisted_passports(blacklist).withColumn("_listed", F.lit(True)), "passport_num", "left")
+        listed = F.col("_listed").isNotNull()
+    if not include_undated:
+        listed = listed & F.col("passport_valid_to").isNotNull()
+    on_owner = F.array_compact(F.array(F.when(expired("passport_valid_to", day) | listed, EVENT_PASSPORT),
+                                       F.when(expired("contract_end", day), EVENT_ACCOUNT)))
+    by_owner = F.col("event_type").isNull()
+    tagged = (owned.filter(~by_owner | F.col("passport_num").isNotNull())
+              .withColumn("_hit", F.when(~by_owner, F.struct("card_num", "trans_date")))
+              .withColumn("event_type", F.explode(F.when(by_owner, on_owner).otherwise(F.array("event_type")))))
+    # A group holds the cards of one passport, or a single hit of the other rules.
+    first = F.min("trans_date").over(Window.partitionBy("event_type", "passport_num", "_hit"))
+    kept = tagged.withColumn("_first", first).filter(F.col("_hit").isNotNull() | (F.col("trans_date") == F.col("_first")))
+    copies = kept.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))))
+    return to_report(copies, F.col("event_type"), report_ts)
+
+
+def passport_fraud(tx: DataFrame, owners: DataFrame, blacklist: DataFrame, day: dt.date, report_ts: dt.datetime,
                    include_undated: bool = False) -> DataFrame:
     """Earliest transaction(s) of the day per invalid passport; tag ``passport``."""
-    hits = invalid_owner_transactions(tx, clients, accounts, cards, blacklist, day,
-                                      include_undated)
-    first = earliest_rows_per_key(hits, "passport", "trans_date", ["fio", "phone"])
-    return to_report(first, EVENT_PASSPORT, report_ts, passport="passport")
+    return (report_events(first_uses(tx), [], owners, day, report_ts, blacklist, include_undated)
+            .filter(F.col("event_type") == EVENT_PASSPORT))
 
 
 # --------------------------------------------------------------------------- account
 
-def account_fraud(tx: DataFrame, clients: DataFrame, accounts: DataFrame, cards: DataFrame,
-                  day: dt.date, report_ts: dt.datetime) -> DataFrame:
+def account_fraud(tx: DataFrame, owners: DataFrame, day: dt.date, report_ts: dt.datetime) -> DataFrame:
     """Earliest transaction(s) of the day per passport on expired accounts; tag ``account``.
 
     Accounts without a known client, or whose client has no passport, give
     no row (the passport is the grouping key).
     """
-    owners = clients.select("client_id", "passport_num", full_name().alias("fio"), "phone")
-    exp = expired_accounts(accounts, day)
-    flagged_cards = (cards.select("card_num", "account_num")
-                     .join(exp.select("account_num", "client"), "account_num")
-                     .join(owners, F.col("client") == F.col("client_id"))
-                     .select("card_num", "passport_num", "fio", "phone"))
-    hits = tx.select("card_num", "trans_date").join(flagged_cards, "card_num")
-    first = earliest_rows_per_key(hits, "passport_num", "trans_date", ["fio", "phone"])
-    return to_report(first, EVENT_ACCOUNT, report_ts)
+    return report_events(first_uses(tx), [], owners, day, report_ts).filter(F.col("event_type") == EVENT_ACCOUNT)
 
 
 def expired_account_activity(tx: DataFrame, accounts: DataFrame, cards: DataFrame,
@@ -228,14 +249,17 @@ def city_fraud_cards(hops: DataFrame) -> DataFrame:
     return hops.groupBy("card_num").agg(F.min("trans_date").alias("trans_date"))
 
 
-def city_fraud(tx: DataFrame, history: DataFrame, clients: DataFrame, accounts: DataFrame,
-               cards: DataFrame, report_ts: dt.datetime,
-               seq: Sequencing | None = None) -> DataFrame:
-    """First city change under an hour per card in ``tx``; tag ``city``."""
+def city_hits(tx: DataFrame, history: DataFrame, seq: Sequencing | None = None) -> DataFrame:
+    """First city change under an hour per card in ``tx``."""
     rows = with_cities(tx.filter(F.col("card_num").isNotNull())
                        .select("trans_id", "trans_date", "card_num", "terminal"), history)
-    per_card = city_fraud_cards(city_hops(rows, seq=seq))
-    return to_report(with_owner(per_card, cards, accounts, clients), EVENT_CITY, report_ts)
+    return city_fraud_cards(city_hops(rows, seq=seq)).withColumn("event_type", F.lit(EVENT_CITY))
+
+
+def city_fraud(tx: DataFrame, history: DataFrame, owners: DataFrame, report_ts: dt.datetime,
+               seq: Sequencing | None = None) -> DataFrame:
+    """First city change under an hour per card in ``tx``; tag ``city``."""
+    return to_report(with_owner(city_hits(tx, history, seq), owners), EVENT_CITY, report_ts)
 
 
 # --------------------------------------------------------------------------- amount guessing
@@ -260,10 +284,8 @@ def guessing_matches(tx: DataFrame, window_seconds: int = GUESS_WINDOW_SECONDS,
     return lagged.filter(F.coalesce(cond, F.lit(False))).drop(*lags)
 
 
-def guessing_fraud(tx: DataFrame, clients: DataFrame, accounts: DataFrame, cards: DataFrame,
-                   report_ts: dt.datetime, seq: Sequencing | None = None,
-                   only_batch: dt.date | None = None) -> DataFrame:
-    """Every success that follows three straight rejections in under 20 minutes; tag ``sum``.
+def guessing_hits(tx: DataFrame, seq: Sequencing | None = None, only_batch: dt.date | None = None) -> DataFrame:
+    """Every success that follows three straight rejections in under 20 minutes.
 
     With ``only_batch`` the sequence may start in earlier batches but only
     matches of that batch are reported.
@@ -272,4 +294,10 @@ def guessing_fraud(tx: DataFrame, clients: DataFrame, accounts: DataFrame, cards
     hits = guessing_matches(rows, seq=seq)
     if only_batch is not None:
         hits = hits.filter(F.col("batch_date") == F.lit(only_batch))
-    return to_report(with_owner(hits, cards, accounts, clients), EVENT_SUM, report_ts)
+    return hits.withColumn("event_type", F.lit(EVENT_SUM))
+
+
+def guessing_fraud(tx: DataFrame, owners: DataFrame, report_ts: dt.datetime, seq: Sequencing | None = None,
+                   only_batch: dt.date | None = None) -> DataFrame:
+    """The report rows of :func:`guessing_hits`; tag ``sum``."""
+    return to_report(with_owner(guessing_hits(tx, seq, only_batch), owners), EVENT_SUM, report_ts)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions import day_end
-from fraudmart.operators import conform
+from fraudmart.operators import conform, rules
 from fraudmart.sources import manifest as mf
 from fraudmart.sources.tables import Inputs
 
@@ -56,3 +56,9 @@ def dims(src: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(clients, accounts, cards) dimensions from the extracts."""
     return (conform.clients_dimension(src.clients), conform.accounts_dimension(src.accounts),
             conform.cards_dimension(src.cards))
+
+
+def owners_of(src: Inputs) -> DataFrame:
+    """Every card of the extracts with its account and client."""
+    clients, accounts, cards = dims(src)
+    return rules.card_owners(cards, accounts, clients)

@@ -40,7 +40,7 @@ def correct_snapshot(wh: Warehouse, day: dt.date, snapshot: DataFrame) -> DataFr
         history = wh.terminal_history.after(earlier)
         tx, clients, accounts, cards = (getattr(wh, name).read([paths[name]])
                                         for name in ("transactions", "clients", "accounts", "cards"))
-        city = rules.city_fraud(tx, history, clients, accounts, cards, entry.report_ts)
+        city = rules.city_fraud(tx, history, rules.card_owners(cards, accounts, clients), entry.report_ts)
         kept = wh.fraud_report.read([paths["fraud_report"]]).filter(F.col("event_type") != EVENT_CITY)
         paths["fraud_report"] = wh.fraud_report.write(
             kept.unionByName(city.withColumn("batch_date", F.lit(entry.batch_date))), entry.batch_date)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from fraudmart.functions import batch_date_of
 from fraudmart.operators import conform, rules
 from fraudmart.operators.sequences import Sequencing, resolve_hot_keys, with_running_counts
-from fraudmart.plans.common import (day_blacklist, day_transactions, dims, inputs,
+from fraudmart.plans.common import (day_blacklist, day_transactions, dims, inputs, owners_of,
                                     resolve_day, resolve_report_ts)
 from fraudmart.plans.history import history_for
-from fraudmart.schemas import EVENT_CITY, REPORT_COLUMNS, RESULT_REJECT, RESULT_SUCCESS
+from fraudmart.schemas import EVENT_CITY, RESULT_REJECT, RESULT_SUCCESS
 
 
 def _setup(spark: SparkSession, folder: str, day):
@@ -57,10 +57,8 @@ def fraud_passport(spark: SparkSession, folder: str, day=None, report_ts=None,
                    include_undated: bool = False) -> DataFrame:
     """Per invalid passport, the batch's earliest transaction(s); tag ``passport``."""
     src, d = _setup(spark, folder, day)
-    clients, accounts, cards = dims(src)
-    return rules.passport_fraud(day_transactions(src, d), clients, accounts, cards,
-                                day_blacklist(src, d), d, resolve_report_ts(d, report_ts),
-                                include_undated=include_undated)
+    return rules.passport_fraud(day_transactions(src, d), owners_of(src), day_blacklist(src, d), d,
+                                resolve_report_ts(d, report_ts), include_undated=include_undated)
 
 
 def fraud_passport_include_undated(spark: SparkSession, folder: str, day=None,
@@ -72,9 +70,7 @@ def fraud_passport_include_undated(spark: SparkSession, folder: str, day=None,
 def fraud_account(spark: SparkSession, folder: str, day=None, report_ts=None) -> DataFrame:
     """Per passport, the batch's earliest transaction(s) on expired accounts; tag ``account``."""
     src, d = _setup(spark, folder, day)
-    clients, accounts, cards = dims(src)
-    return rules.account_fraud(day_transactions(src, d), clients, accounts, cards, d,
-                               resolve_report_ts(d, report_ts))
+    return rules.account_fraud(day_transactions(src, d), owners_of(src), d, resolve_report_ts(d, report_ts))
 
 
 def expired_account_activity(spark: SparkSession, folder: str, day=None) -> DataFrame:
@@ -87,9 +83,8 @@ def expired_account_activity(spark: SparkSession, folder: str, day=None) -> Data
 def owner_enrichment(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """Each batch transaction with its card's account and the account's client, if known."""
     src, d = _setup(spark, folder, day)
-    clients, accounts, cards = dims(src)
     tx = day_transactions(src, d).select("trans_id", "trans_date", "card_num")
-    return rules.with_owner(tx, cards, accounts, clients).select(
+    return rules.with_owner(tx, owners_of(src)).select(
         "trans_id", "trans_date", "card_num", "account_num", "client_id", "passport_num",
         "fio", "phone")
 
@@ -156,21 +151,15 @@ def blacklist_daily_changes(spark: SparkSession, folder: str) -> DataFrame:
 def first_transaction_per_card(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """Per card: the earliest transaction time of the batch and the rows at that time."""
     src, d = _setup(spark, folder, day)
-    tx = day_transactions(src, d).filter(F.col("card_num").isNotNull()
-                                         & F.col("trans_date").isNotNull())
-    per_time = tx.groupBy("card_num", "trans_date").agg(F.count(F.lit(1)).alias("n"))
-    first = per_time.groupBy("card_num").agg(F.min(F.struct("trans_date", "n")).alias("f"))
-    return first.select("card_num", F.col("f.trans_date").alias("first_time"),
-                        F.col("f.n").alias("rows_at_first"))
+    return rules.first_uses(day_transactions(src, d)).select(
+        "card_num", F.col("trans_date").alias("first_time"), F.col("rows").alias("rows_at_first"))
 
 
 def fraud_amount_guessing(spark: SparkSession, folder: str, day=None, report_ts=None,
                           seq: Sequencing | None = None) -> DataFrame:
     """Every success after three straight rejections in under 20 minutes; tag ``sum``."""
     src, d = _setup(spark, folder, day)
-    clients, accounts, cards = dims(src)
-    return rules.guessing_fraud(day_transactions(src, d), clients, accounts, cards,
-                                resolve_report_ts(d, report_ts), seq=seq)
+    return rules.guessing_fraud(day_transactions(src, d), owners_of(src), resolve_report_ts(d, report_ts), seq=seq)
 
 
 def fraud_amount_guessing_across_batches(spark: SparkSession, folder: str, day=None,
@@ -178,10 +167,8 @@ def fraud_amount_guessing_across_batches(spark: SparkSession, folder: str, day=N
                                          ) -> DataFrame:
     """Amount guessing whose preceding rejections may come from earlier batches."""
     src, d = _setup(spark, folder, day)
-    clients, accounts, cards = dims(src)
     tx = conform.transactions_fact(src.feed_up_to("transactions", d))
-    return rules.guessing_fraud(tx, clients, accounts, cards, resolve_report_ts(d, report_ts),
-                                seq=seq, only_batch=d)
+    return rules.guessing_fraud(tx, owners_of(src), resolve_report_ts(d, report_ts), seq=seq, only_batch=d)
 
 
 def reject_streaks(spark: SparkSession, folder: str, day=None,
@@ -244,9 +231,7 @@ def fraud_city(spark: SparkSession, folder: str, day=None, report_ts=None,
                seq: Sequencing | None = None) -> DataFrame:
     """Per card, the first change of city under an hour in the batch; tag ``city``."""
     src, d = _setup(spark, folder, day)
-    clients, accounts, cards = dims(src)
-    history = history_for(src, up_to=d)
-    return rules.city_fraud(day_transactions(src, d), history, clients, accounts, cards,
+    return rules.city_fraud(day_transactions(src, d), history_for(src, up_to=d), owners_of(src),
                             resolve_report_ts(d, report_ts), seq=seq)
 
 
@@ -254,13 +239,11 @@ def fraud_city_across_batches(spark: SparkSession, folder: str, day=None, report
                               seq: Sequencing | None = None) -> DataFrame:
     """City rule over all batches up to the date; reports matches of the batch itself."""
     src, d = _setup(spark, folder, day)
-    clients, accounts, cards = dims(src)
     tx = conform.transactions_fact(src.feed_up_to("transactions", d))
     hops = rules.city_hops(_city_rows(src, d, tx), seq=seq).filter(
         F.col("batch_date") == F.lit(d))
     per_card = rules.city_fraud_cards(hops)
-    return rules.to_report(rules.with_owner(per_card, cards, accounts, clients), EVENT_CITY,
-                           resolve_report_ts(d, report_ts))
+    return rules.to_report(rules.with_owner(per_card, owners_of(src)), EVENT_CITY, resolve_report_ts(d, report_ts))
 
 
 def _with_version_as_of(tx: DataFrame, history: DataFrame) -> DataFrame:
@@ -287,45 +270,32 @@ def fraud_city_as_of_terminal(spark: SparkSession, folder: str, day=None, report
                               seq: Sequencing | None = None) -> DataFrame:
     """City rule using only the terminal version valid at each transaction's time."""
     src, d = _setup(spark, folder, day)
-    clients, accounts, cards = dims(src)
     history = history_for(src, up_to=d)
     tx = (day_transactions(src, d).filter(F.col("card_num").isNotNull())
           .select("trans_id", "trans_date", "card_num", "terminal"))
     rows = _with_version_as_of(tx, history).select(
         "trans_id", "trans_date", "card_num", "terminal_city")
     per_card = rules.city_fraud_cards(rules.city_hops(rows, seq=seq))
-    return rules.to_report(rules.with_owner(per_card, cards, accounts, clients), EVENT_CITY,
-                           resolve_report_ts(d, report_ts))
+    return rules.to_report(rules.with_owner(per_card, owners_of(src)), EVENT_CITY, resolve_report_ts(d, report_ts))
 
 
 # --------------------------------------------------------------------------- the day's report
 
-def report_rows(d: dt.date, report_ts: dt.datetime, history: DataFrame,
-                clients: DataFrame, accounts: DataFrame, cards: DataFrame,
+def report_rows(d: dt.date, report_ts: dt.datetime, history: DataFrame, owners: DataFrame,
                 tx: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Union of the four rules for one batch, no dedup within or across rules.
+    """The four rules' rows for one batch, no dedup within or across rules.
 
     The busy cards of the day are looked up once and shared by the two
-    sequence rules.
+    sequence rules; the events of all rules meet the cards' owners in one join.
     """
     hot = resolve_hot_keys(tx, rules.guess_sequencing()).hot_keys
-    parts = [
-        rules.passport_fraud(tx, clients, accounts, cards, blacklist, d, report_ts),
-        rules.account_fraud(tx, clients, accounts, cards, d, report_ts),
-        rules.city_fraud(tx, history, clients, accounts, cards, report_ts,
-                         seq=rules.city_sequencing().with_hot_keys(hot)),
-        rules.guessing_fraud(tx, clients, accounts, cards, report_ts,
-                             seq=rules.guess_sequencing().with_hot_keys(hot)),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*REPORT_COLUMNS)
+    timed = [rules.city_hits(tx, history, rules.city_sequencing().with_hot_keys(hot)),
+             rules.guessing_hits(tx, rules.guess_sequencing().with_hot_keys(hot))]
+    return rules.report_events(rules.first_uses(tx), timed, owners, d, report_ts, blacklist)
 
 
 def fraud_report_day(spark: SparkSession, folder: str, day=None, report_ts=None) -> DataFrame:
     """The four rules' hits for one batch day, as report rows."""
     src, d = _setup(spark, folder, day)
-    clients, accounts, cards = dims(src)
-    return report_rows(d, resolve_report_ts(d, report_ts), history_for(src, up_to=d),
-                       clients, accounts, cards, day_transactions(src, d), day_blacklist(src, d))
+    return report_rows(d, resolve_report_ts(d, report_ts), history_for(src, up_to=d), owners_of(src),
+                       day_transactions(src, d), day_blacklist(src, d))

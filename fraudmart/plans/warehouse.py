@@ -234,6 +234,7 @@ class Warehouse:
         self.clients = VersionedTable(spark, f"{self.root}/clients", S.CLIENTS)
         self.accounts = VersionedTable(spark, f"{self.root}/accounts", S.ACCOUNTS)
         self.cards = VersionedTable(spark, f"{self.root}/cards", S.CARDS)
+        self.card_owners = VersionedTable(spark, f"{self.root}/card_owners", S.CARD_OWNERS)
         self.transactions = VersionedTable(spark, f"{self.root}/transactions", S.TRANSACTIONS)
         self.blacklist = VersionedTable(spark, f"{self.root}/blacklist", S.BLACKLIST)
         self.terminal_snapshots = VersionedTable(spark, f"{self.root}/terminal_snapshots",

@@ -67,6 +67,17 @@ CARDS = T.StructType([
     T.StructField("update_dt", T.DateType()),
 ])
 
+CARD_OWNERS = T.StructType([
+    T.StructField("card_num", T.StringType()),
+    T.StructField("account_num", T.StringType()),
+    T.StructField("contract_end", T.DateType()),
+    T.StructField("client_id", T.StringType()),
+    T.StructField("passport_num", T.StringType()),
+    T.StructField("passport_valid_to", T.DateType()),
+    T.StructField("fio", T.StringType()),
+    T.StructField("phone", T.StringType()),
+])
+
 TRANSACTIONS = T.StructType([
     T.StructField("trans_id", T.StringType()),
     T.StructField("trans_date", T.TimestampNTZType()),

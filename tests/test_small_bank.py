@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
+from fraudmart.operators import rules as owner_rules
 from fraudmart.operators import scd2
 from fraudmart.plans import daily, rules, terminals
 from fraudmart.plans.common import inputs, latest_complete_date
-from fraudmart.schemas import OPEN_END, TERMINAL_HISTORY
+from fraudmart.schemas import CARD_OWNERS, OPEN_END, TERMINAL_HISTORY
 
 NIGHT = dt.datetime(2023, 5, 2)
 TABLES = {
@@ -84,3 +86,30 @@ def test_broken_history(spark, rule, versions):
     sound = (9, "B", "ATM", "Omsk", "x", day(1), day(30), 0)
     found = {tuple(r) for r in scd2.invariant_violations(spark.createDataFrame([*rows, sound], TERMINAL_HISTORY)).collect()}
     assert ("A", rule) in found and not any(key == "B" for key, _ in found)
+
+
+def test_report_rows_of_owners(spark):
+    """Two people share a passport; the earliest use of any of their cards counts, with its repeats."""
+    day, at = dt.date(2023, 5, 2), lambda h: dt.datetime(2023, 5, 2, h)
+    owners = spark.createDataFrame([
+        ("c1", "a1", dt.date(2023, 5, 1), "k1", "P", dt.date(2023, 5, 1), "Jo", "1"),
+        ("c2", "a2", dt.date(2023, 5, 2), "k2", "P", None, "Al", "2"),       # contract still good on its last day
+        ("c3", "a3", None, "k3", "Q", dt.date(2030, 1, 1), None, None),      # on the blacklist
+        ("c4", "a4", dt.date(2023, 5, 1), None, None, None, None, None)],    # no known client
+        CARD_OWNERS)
+    tx = spark.createDataFrame([("c1", at(9)), ("c1", at(9)), ("c1", at(10)), ("c2", at(8)), ("c3", at(7)), ("c4", at(6)), (None, at(1)), ("c3", None)],
+                               "card_num string, trans_date timestamp_ntz")
+    hits = spark.createDataFrame([("c4", at(6), "sum"), ("c4", at(6), "sum"), ("c9", at(5), "city")], "card_num string, trans_date timestamp_ntz, event_type string")
+    blacklist = spark.createDataFrame([("Q",), ("Q",), ("P",)], "passport_num string")
+    found = owner_rules.report_events(owner_rules.first_uses(tx), [hits], owners, day, NIGHT, blacklist)
+    jo = (at(9), "P", "Jo", "1")
+    assert Counter((r.event_type, r.event_dt, r.passport, r.fio, r.phone) for r in found.collect()) == Counter({
+        ("account", *jo): 2, ("passport", *jo): 2, ("passport", at(7), "Q", None, None): 1,
+        ("sum", at(6), None, None, None): 2, ("city", at(5), None, None, None): 1})
+    undated = owner_rules.passport_fraud(tx, owners, blacklist, day, NIGHT, include_undated=True)
+    assert sorted((r.passport, r.fio or "") for r in undated.collect()) == [("P", "Al"), ("Q", "")]
+
+
+def test_the_day_meets_the_owners_once(spark, bank):
+    plan = rules.fraud_report_day(spark, bank)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "passport_valid_to" in line for line in plan.splitlines()) == 1
