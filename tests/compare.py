@@ -34,7 +34,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in [*INPUT_TABLES, "document_edition"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rel = con.sql(sql)
     cols = list(rel.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fraudmart.plans import activity, audits, investigations, loads, rules
+from fraudmart.plans import activity, audits, features, investigations, loads, publications, rules
 from fraudmart.plans.reference_sql import names, reference_sql
 from tests.compare import assert_same, duckdb_rows, spark_rows
 
@@ -26,6 +26,9 @@ JOBS = {
         "busiest_cards", "card_daily_activity", "terminal_daily_activity",
         "city_daily_activity", "card_sessions"]},
     "compromised_terminals": investigations.compromised_terminals,
+    "transaction_risk_features": features.transaction_risk_features,
+    "cards_used_together": features.cards_used_together,
+    "document_version_diff": publications.document_version_diff,
 }
 
 
