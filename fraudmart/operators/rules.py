@@ -121,36 +121,38 @@ def invalid_owner_transactions(tx: DataFrame, clients: DataFrame, accounts: Data
 
 # --------------------------------------------------------------------------- events and their report
 
-def first_uses(tx: DataFrame) -> DataFrame:
-    """Per card, the earliest time in ``tx`` and the number of its ``rows`` then.
+def first_uses(tx: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per card (and ``by``), the earliest time in ``tx`` and the number of its ``rows`` then.
 
     A passport's earliest transaction is one of these, so the rules on owners
     need one row per card instead of all transactions.
     """
     per_time = (tx.filter(F.col("card_num").isNotNull() & F.col("trans_date").isNotNull())
-                .groupBy("card_num", "trans_date").agg(F.count(F.lit(1)).alias("rows")))
-    first = per_time.groupBy("card_num").agg(F.min(F.struct("trans_date", "rows")).alias("first"))
-    return first.select("card_num", "first.trans_date", "first.rows")
+                .groupBy(*by, "card_num", "trans_date").agg(F.count(F.lit(1)).alias("rows")))
+    first = per_time.groupBy(*by, "card_num").agg(F.min(F.struct("trans_date", "rows")).alias("first"))
+    return first.select(*by, "card_num", "first.trans_date", "first.rows")
 
 
-def report_events(uses: DataFrame, timed: list[DataFrame], owners: DataFrame, day: dt.date, report_ts: dt.datetime,
-                  blacklist: DataFrame | None = None, include_undated: bool = False) -> DataFrame:
-    """Report rows of one batch from its events on cards, in one join with the cards' owners.
+def reported_events(uses: DataFrame, timed: list[DataFrame], owners: DataFrame, day: dt.date | Column,
+                    blacklist: DataFrame | None = None, include_undated: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """The events on cards that a batch reports, with their owners, in one join with all of them.
 
     ``uses`` are the cards' first uses.  They are reported as ``passport`` if
     the owner's passport is invalid and as ``account`` if the contract has
     ended, each at the earliest time of any card of the passport, with ties and
     repeats; owners without a passport give no row.  ``timed`` are hits of
     other rules (``card_num``, ``trans_date``, ``event_type``), reported one by one,
-    also without an owner.
+    also without an owner.  Several batches are told apart by the columns ``by``,
+    which ``uses``, ``timed`` and ``blacklist`` then have, and ``day`` is a column.
     """
     events = uses.withColumn("event_type", F.lit(None).cast("string"))
     for hits in timed:
-        events = events.unionByName(hits.select("card_num", "trans_date", F.lit(1).cast("long").alias("rows"), "event_type"))
+        events = events.unionByName(hits.select(*by, "card_num", "trans_date", F.lit(1).cast("long").alias("rows"), "event_type"))
     owned = with_owner(events, owners)
     listed = F.lit(False)
     if blacklist is not None:
-        owned = owned.join(blacklisted_passports(blacklist).withColumn("_listed", F.lit(True)), "passport_num", "left")
+        passports = blacklist.select(*by, "passport_num").distinct().withColumn("_listed", F.lit(True))
+        owned = owned.join(passports, [*by, "passport_num"], "left")
         listed = F.col("_listed").isNotNull()
     if not include_undated:
         listed = listed & F.col("passport_valid_to").isNotNull()
@@ -161,8 +163,14 @@ def report_events(uses: DataFrame, timed: list[DataFrame], owners: DataFrame, da
               .withColumn("_hit", F.when(~by_owner, F.struct("card_num", "trans_date")))
               .withColumn("event_type", F.explode(F.when(by_owner, on_owner).otherwise(F.array("event_type")))))
     # A group holds the cards of one passport, or a single hit of the other rules.
-    first = F.min("trans_date").over(Window.partitionBy("event_type", "passport_num", "_hit"))
-    kept = tagged.withColumn("_first", first).filter(F.col("_hit").isNotNull() | (F.col("trans_date") == F.col("_first")))
+    first = F.min("trans_date").over(Window.partitionBy(*by, "event_type", "passport_num", "_hit"))
+    return tagged.withColumn("_first", first).filter(F.col("_hit").isNotNull() | (F.col("trans_date") == F.col("_first")))
+
+
+def report_events(uses: DataFrame, timed: list[DataFrame], owners: DataFrame, day: dt.date, report_ts: dt.datetime,
+                  blacklist: DataFrame | None = None, include_undated: bool = False) -> DataFrame:
+    """Report rows of one batch's :func:`reported_events`, one per transaction or hit."""
+    kept = reported_events(uses, timed, owners, day, blacklist, include_undated)
     copies = kept.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))))
     return to_report(copies, F.col("event_type"), report_ts)
 
@@ -231,10 +239,10 @@ def city_hops(rows: DataFrame, window_seconds: int = CITY_WINDOW_SECONDS,
     """Rows whose city differs from the previous row's on the card, under the window.
 
     ``rows`` are transactions with ``terminal_city`` (see :func:`with_cities`)
-    and non-NULL ``card_num``.  Adds prev_trans_date, prev_city, gap_seconds.
+    and non-NULL ``card_num``.  Adds prev_trans_id, prev_trans_date, prev_city, gap_seconds.
     """
     seq = seq or city_sequencing()
-    lagged = with_lags(rows, seq, {"prev_city": ("terminal_city", 1),
+    lagged = with_lags(rows, seq, {"prev_city": ("terminal_city", 1), "prev_trans_id": ("trans_id", 1),
                                    "prev_trans_date": ("trans_date", 1)})
     gap = seconds_between("prev_trans_date", "trans_date")
     return (lagged.withColumn("gap_seconds", gap)
