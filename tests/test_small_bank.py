@@ -6,12 +6,15 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from fraudmart.operators import conform, scd2
 from fraudmart.operators import rules as owner_rules
-from fraudmart.operators import scd2
-from fraudmart.plans import daily, rules, terminals
-from fraudmart.plans.common import inputs, latest_complete_date
+from fraudmart.plans import corrections, daily, rules, terminals
+from fraudmart.plans.common import dims, inputs, latest_complete_date
+from fraudmart.plans.warehouse import Warehouse
 from fraudmart.schemas import CARD_OWNERS, OPEN_END, TERMINAL_HISTORY
+from fraudmart.streaming import detectors
 
 NIGHT = dt.datetime(2023, 5, 2)
 TABLES = {
@@ -113,3 +116,19 @@ def test_report_rows_of_owners(spark):
 def test_the_day_meets_the_owners_once(spark, bank):
     plan = rules.fraud_report_day(spark, bank)._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Relation" in line and "passport_valid_to" in line for line in plan.splitlines()) == 1
+
+
+def test_corrected_city_moves_its_hit(spark, bank, scratch):
+    wh = Warehouse(spark, f"{scratch}/corrected")
+    src = inputs(spark, bank)
+    assert daily.replay(src, wh).report.count() == 1
+    same_city = conform.terminal_snapshot(src.feed_of_day("terminals", NIGHT.date())).withColumn("terminal_city", F.lit("Omsk"))
+    changes = corrections.correct_snapshot(wh, NIGHT.date(), same_city).collect()
+    assert sorted((r.change, r.event_type, r.event_dt) for r in changes) == [
+        ("added", "city", dt.datetime(2023, 5, 2, 0, 30)), ("withdrawn", "city", dt.datetime(2023, 5, 1, 23, 50))]
+
+
+def test_streamed_hits_get_their_owners(spark, bank):
+    found = spark.createDataFrame([("4", "card", NIGHT), ("6", "other", NIGHT)], "trans_id string, card_num string, event_dt timestamp_ntz")
+    rows = detectors.with_owners(found, *dims(inputs(spark, bank))).collect()
+    assert sorted((r.trans_id, r.passport, r.fio) for r in rows) == [("4", "1111 222222", "Doe Jo K"), ("6", None, None)]
