@@ -26,6 +26,15 @@ def test_counts_equal_the_library(path, chunk):
         assert own.count(text) == len(library.encode(text, add_special_tokens=False).ids), repr(text)
 
 
+def test_counts_stay_right_when_known_words_are_dropped(path):
+    with open(path, "rb") as f:
+        own = token_counts.counter.__wrapped__(f.read())
+    text, library = "one two three " * 50, tokenizers.Tokenizer.from_file(path)
+    own.units.most = 600
+    assert own.count(text) == len(library.encode(text, add_special_tokens=False).ids)
+    assert len(own.units) < 3
+
+
 def test_odd_rows_and_empty_table(spark, path):
     docs, library = odd_documents(spark, ["word " * 513]), tokenizers.Tokenizer.from_file(path)
     n = {r.doc_id: len(library.encode(r.text or "", add_special_tokens=False).ids) for r in docs.collect()}
