@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import io
 import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from xml.sax.saxutils import escape
 
 SERIAL_EPOCH = dt.date(1899, 12, 30)
@@ -19,14 +22,15 @@ def _col(i: int) -> str:
     return s
 
 
-def workbook_bytes(header: list[str], rows: list[list], inline: bool = False) -> bytes:
-    """Workbook whose first sheet holds ``header`` and ``rows``.
+@contextmanager
+def open_workbook(target: str | io.BytesIO, header: list[str], inline: bool = False) -> Iterator[Callable[[Iterable], None]]:
+    """A new workbook whose first sheet holds ``header``; gives the function that appends rows to it.
 
     Strings go to the shared-string table (or inline with ``inline``), dates
     become serial numbers with a date style, ints and floats stay numbers,
-    None leaves the cell out.
+    None leaves the cell out.  Rows are written as they come; only the shared
+    strings are kept until the end.
     """
-    shared: list[str] = []
     index: dict[str, int] = {}
 
     def cell(ref: str, v) -> str:
@@ -36,35 +40,45 @@ def workbook_bytes(header: list[str], rows: list[list], inline: bool = False) ->
             return f'<c r="{ref}" s="1"><v>{(v - SERIAL_EPOCH).days}</v></c>'
         if isinstance(v, (int, float)) and not isinstance(v, bool):
             return f'<c r="{ref}"><v>{v}</v></c>'
-        text = escape(str(v))
         if inline:
-            return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
-        if v not in index:
-            index[v] = len(shared)
-            shared.append(v)
-        return f'<c r="{ref}" t="s"><v>{index[v]}</v></c>'
+            return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(v))}</t></is></c>'
+        return f'<c r="{ref}" t="s"><v>{index.setdefault(str(v), len(index))}</v></c>'
 
-    body = []
-    for r, values in enumerate([header] + rows, start=1):
-        cells = "".join(cell(f"{_col(i)}{r}", v) for i, v in enumerate(values))
-        body.append(f'<row r="{r}">{cells}</row>')
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    sheet = f'<?xml version="1.0" encoding="UTF-8"?><worksheet {ns}><sheetData>{"".join(body)}</sheetData></worksheet>'
     decoy = f'<?xml version="1.0" encoding="UTF-8"?><worksheet {ns}><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>other</t></is></c></row></sheetData></worksheet>'
-    sst = "".join(f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in shared)
     rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     files = {
         "[Content_Types].xml": '<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"><Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/><Default Extension="xml" ContentType="application/xml"/><Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/><Override PartName="/xl/worksheets/sheet1.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/><Override PartName="/xl/worksheets/sheet2.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/><Override PartName="/xl/sharedStrings.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sharedStrings+xml"/><Override PartName="/xl/styles.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/></Types>',
         "_rels/.rels": '<?xml version="1.0" encoding="UTF-8"?><Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" Target="xl/workbook.xml"/></Relationships>',
         "xl/workbook.xml": f'<?xml version="1.0" encoding="UTF-8"?><workbook {ns} {rel_ns}><sheets><sheet name="data" sheetId="1" r:id="rId1"/><sheet name="notes" sheetId="2" r:id="rId2"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": '<?xml version="1.0" encoding="UTF-8"?><Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/><Relationship Id="rId2" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet2.xml"/><Relationship Id="rId3" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/sharedStrings" Target="sharedStrings.xml"/><Relationship Id="rId4" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/styles" Target="styles.xml"/></Relationships>',
-        "xl/worksheets/sheet1.xml": sheet,
         "xl/worksheets/sheet2.xml": decoy,
-        "xl/sharedStrings.xml": f'<?xml version="1.0" encoding="UTF-8"?><sst {ns} count="{len(shared)}" uniqueCount="{len(shared)}">{sst}</sst>',
         "xl/styles.xml": f'<?xml version="1.0" encoding="UTF-8"?><styleSheet {ns}><cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>',
     }
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+    numbers = count(1)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for name, text in files.items():
             zf.writestr(name, text)
+        with zf.open("xl/worksheets/sheet1.xml", "w") as sheet:
+            def add(rows: Iterable) -> None:
+                for values, r in zip(rows, numbers):
+                    cells = "".join(cell(f"{_col(i)}{r}", v) for i, v in enumerate(values))
+                    sheet.write(f'<row r="{r}">{cells}</row>'.encode())
+
+            sheet.write(f'<?xml version="1.0" encoding="UTF-8"?><worksheet {ns}><sheetData>'.encode())
+            add([header])
+            yield add
+            sheet.write(b"</sheetData></worksheet>")
+        with zf.open("xl/sharedStrings.xml", "w") as strings:
+            strings.write(f'<?xml version="1.0" encoding="UTF-8"?><sst {ns} count="{len(index)}" uniqueCount="{len(index)}">'.encode())
+            for s in index:
+                strings.write(f'<si><t xml:space="preserve">{escape(s)}</t></si>'.encode())
+            strings.write(b"</sst>")
+
+
+def workbook_bytes(header: list[str], rows: list[list], inline: bool = False) -> bytes:
+    """The bytes of a workbook whose first sheet holds ``header`` and ``rows``."""
+    buf = io.BytesIO()
+    with open_workbook(buf, header, inline) as add:
+        add(rows)
     return buf.getvalue()
