@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +92,21 @@ def test_a_day_writes_only_what_it_closed_and_what_is_open(spark, growing):
 def test_missing_correction_is_an_error(spark, growing):
     with pytest.raises(daily.IncompleteBatchError):
         corrections.terminal_snapshot_correction(spark, growing[0], "2023-05-01")
+
+
+def test_a_replay_reads_the_transactions_once_even_if_stopped(spark, growing):
+    folder, _ = growing
+    src, wh = common.inputs(spark, folder), Warehouse(spark, f"{folder}/warehouse")
+
+    def stop(label: str) -> None:
+        if label == "fraud_report":
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        daily.replay(src, wh, interrupt=stop)
+    assert daily.replay(src, wh).processed == [dt.date(2023, 4, 25), dt.date(2023, 4, 26)]
+    stored = [e.paths["transactions"] for e in wh.ledger.entries()]
+    assert len({path.rsplit("/", 1)[0] for path in stored}) == 1 and len(list(Path(wh.root, "transactions", "days").iterdir())) == 1
+    for day, path in zip((25, 26), stored):
+        alone = common.day_transactions(src, dt.date(2023, 4, day))
+        assert sorted(map(str, wh.transactions.read([path]).collect())) == sorted(map(str, alone.collect()))
