@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fraudmart.operators import sequences
 from fraudmart.operators.sequences import Sequencing, find_hot_keys, with_lags, \
     with_running_counts
 from fraudmart.plans import activity, rules
@@ -80,3 +83,33 @@ def test_busy_card_needs_no_further_scan_of_the_input(spark, sf0001):
     split = Sequencing(key="card_num", order=("trans_date",), time_col="trans_date", hot_rows=20, chunk_seconds=900)
     sessions = activity.card_sessions(spark, sf0001, seq=split)
     assert sessions.inputFiles() and not any("transaction_feed" in f for f in sessions.inputFiles())
+
+
+def test_lags_within_a_time_equal_plain_window(spark):
+    """Rows at the edges of cells, of one second, and without a time."""
+    times = ["NULL", "NULL", *(f"timestamp_ntz'2023-05-01 {s // 3600:02d}:{s // 60 % 60:02d}:{s % 60:02d}'"
+                               for s in (0, 5, 59, 60, 61, 119, 120, 121, 359, 360, 360, 361, 419, 420, 3599, 3600, 3601))]
+    tx = spark.sql("SELECT * FROM VALUES " + ", ".join(f"('{c}', {t}, '{i:02d}')" for c in "ab" for i, t in enumerate(times))
+                   + " AS t(card_num, trans_date, trans_id)")
+    lags = {"id2": ("trans_id", 2), "t2": ("trans_date", 2)}
+    seq = Sequencing(key="card_num", order=ORDER, time_col="trans_date")
+    near = (F.col("t2") + F.expr("INTERVAL 60 SECONDS")) > F.col("trans_date")
+    got, want = with_lags(tx, seq, lags, within=60), with_lags(tx, seq, lags)
+    assert got.count() == tx.count()
+    assert normalized(got.filter(near).collect()) == normalized(want.filter(near).collect()) != []
+
+
+def test_timed_rules_and_sessions_need_no_search_for_busy_cards(spark, sf0001, monkeypatch):
+    def search(*_):
+        raise AssertionError("another pass over the transactions")
+
+    monkeypatch.setattr(sequences, "find_hot_keys", search)
+    for job in (rules.fraud_amount_guessing, rules.fraud_city, activity.card_sessions):
+        job(spark, sf0001).collect()
+
+
+def test_rows_long_before_the_batch_are_left_out(spark, sf0001):
+    src = inputs(spark, sf0001)
+    day = resolve_day(src, None)
+    first = day_transactions(src, day).agg(F.min("trans_date")).first()[0]
+    assert rules._up_to_batch(src, day, 1200).agg(F.min("trans_date")).first()[0] > first - dt.timedelta(seconds=1201)
