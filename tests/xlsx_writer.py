@@ -23,13 +23,14 @@ def _col(i: int) -> str:
 
 
 @contextmanager
-def open_workbook(target: str | io.BytesIO, header: list[str], inline: bool = False) -> Iterator[Callable[[Iterable], None]]:
+def open_workbook(target: str | io.BytesIO, header: list[str], inline: bool = False,
+                  most_shared: int = 100_000) -> Iterator[Callable[[Iterable], None]]:
     """A new workbook whose first sheet holds ``header``; gives the function that appends rows to it.
 
-    Strings go to the shared-string table (or inline with ``inline``), dates
-    become serial numbers with a date style, ints and floats stay numbers,
-    None leaves the cell out.  Rows are written as they come; only the shared
-    strings are kept until the end.
+    Strings go to the shared-string table until it holds ``most_shared``, later new
+    ones inline (or all inline with ``inline``), dates become serial numbers
+    with a date style, ints and floats stay numbers, None leaves the cell out.
+    Rows are written as they come; only the shared strings are kept until the end.
     """
     index: dict[str, int] = {}
 
@@ -40,7 +41,7 @@ def open_workbook(target: str | io.BytesIO, header: list[str], inline: bool = Fa
             return f'<c r="{ref}" s="1"><v>{(v - SERIAL_EPOCH).days}</v></c>'
         if isinstance(v, (int, float)) and not isinstance(v, bool):
             return f'<c r="{ref}"><v>{v}</v></c>'
-        if inline:
+        if inline or len(index) >= most_shared and str(v) not in index:
             return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(v))}</t></is></c>'
         return f'<c r="{ref}" t="s"><v>{index.setdefault(str(v), len(index))}</v></c>'
 
